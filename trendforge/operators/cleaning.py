@@ -64,12 +64,17 @@ def flatten_events(raw: DataFrame, extra: Mapping[str, str] | None = None) -> Da
 
 
 def is_clean(min_year: int = MIN_YEAR, max_year: int = MAX_YEAR) -> Column:
-    """The cleaning rule over flat events: known language, repository and time in range."""
+    """The cleaning rule over flat events: known language, repository and time in range.
+
+    A null ``created_at`` has a null ``event_year``, so the year test covers
+    it. The year is tested with one ``IN`` list rather than two comparisons:
+    when the filter is pushed below the projection, Catalyst inlines the
+    parsed year, and a single reference parses each row's time only once.
+    """
     return (
         F.col("language").isNotNull()
         & F.col("repo_name").isNotNull()
-        & F.col("created_at").isNotNull()
-        & F.col("event_year").between(min_year, max_year)
+        & F.coalesce(F.col("event_year").isin(list(range(min_year, max_year + 1))), F.lit(False))
     )
 
 
