@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 _TWO_POW_32 = float(2**32)
 
 
-def hashed_uniform(seed: int, salt: str, key: Column) -> Column:
-    """A uniform draw in [0, 1): the first 8 hex digits of md5('seed:salt:key') over 2^32."""
-    text = F.concat(F.lit(f"{seed}:{salt}:"), key.cast("string"))
+def uniform_of_text(text: Column) -> Column:
+    """A uniform draw in [0, 1): the first 8 hex digits of md5(text) over 2^32."""
     first_word = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
     return first_word.cast("double") / F.lit(_TWO_POW_32)
 
 
+def hashed_uniform(seed: int, salt: str, key: Column) -> Column:
+    """A uniform draw in [0, 1) from md5('seed:salt:key')."""
+    return uniform_of_text(F.concat(F.lit(f"{seed}:{salt}:"), key.cast("string")))
+
+
 def hashed_normal(seed: int, salt: str, key: Column) -> Column:
     """A standard normal draw by Box-Muller over two hashed uniforms."""
     u1 = hashed_uniform(seed, f"{salt}:n1", key)

@@ -380,3 +380,17 @@ def reload_result(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = store_result(spark, data_dir)
     missing = read_result(spark, job_dir(spark, "stored", "never_written"), RESULT_SCHEMAS["language_popularity"])
     return stored.unionByName(missing)
+
+
+def synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One seeded synthetic nested event per account event, acted by that event's login."""
+    base = read_table(spark, data_dir, "account_events").select("event_id", "login")
+    return sy.generate_events(
+        base,
+        key="event_id",
+        actor="login",
+        weights=read_table(spark, data_dir, "category_weights"),
+        pools=read_table(spark, data_dir, "topic_pools"),
+        tiers=read_table(spark, data_dir, "star_tiers"),
+        seed=SEED,
+    )
