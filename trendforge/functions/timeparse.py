@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # Accepted event-time text: date, 'T' or one space, time, an optional
 # fraction of a second and an optional 'Z' or +HH:MM / -HH:MM offset.
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
-
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -17,14 +15,17 @@ _MICROS_PER_HOUR = 3_600_000_000
 def parse_event_time(text: Column) -> Column:
     """The instant an event-time text denotes, or null when it is not valid.
 
-    Text without a zone is read as UTC, whatever the session zone. Impossible
-    calendar dates (Feb 30, hour 24) give null instead of an error because the
-    cast is a ``try_cast``; the pattern check keeps out the bare numbers and
-    partial dates that Spark's cast would otherwise accept.
+    Text without a zone is read as UTC, whatever the session zone: a ``Z``
+    is appended before the cast. Impossible calendar dates (Feb 30) give null
+    instead of an error because the cast is a ``try_cast``; the pattern check
+    keeps out the bare numbers and partial dates that Spark's cast would
+    otherwise accept. Spark's cast takes ``T`` or a space between date and
+    time, and the zone test looks at fixed positions, so each row costs one
+    regular-expression match and one cast.
     """
     shaped = text.rlike(EVENT_TIME_PATTERN)
-    with_t = F.regexp_replace(text, " ", "T")
-    zoned = F.when(text.rlike(_ZONE_SUFFIX), with_t).otherwise(F.concat(with_t, F.lit("Z")))
+    has_zone = text.endswith("Z") | text.substr(-6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(shaped, zoned.try_cast("timestamp"))
 
 

@@ -124,17 +124,44 @@ def yearly_counts(events: DataFrame, key: str = "language") -> DataFrame:
     )
 
 
-def repo_rollup(events: DataFrame) -> DataFrame:
+def _year_mask(min_year: int) -> Column:
+    offset = (F.col("event_year") - F.lit(min_year)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
+
+
+def distinct_years(min_year: int = MIN_YEAR, max_year: int = MAX_YEAR) -> Column:
+    """Exact count of distinct ``event_year`` values in a group of clean events.
+
+    Clean years lie in [min_year, max_year], so each sets one bit of a long;
+    OR-ing the bits and counting them needs no distinct aggregation (no
+    ``Expand``, no extra shuffle). Wider ranges fall back to ``count_distinct``.
+    """
+    if max_year - min_year < 63:
+        return F.bit_count(F.bit_or(_year_mask(min_year))).cast("bigint")
+    return F.count_distinct("event_year")
+
+
+def repo_rollup(
+    events: DataFrame, activity: bool = False, min_year: int = MIN_YEAR, max_year: int = MAX_YEAR
+) -> DataFrame:
     """One row per exact (repo_name, language) with independent snapshot maxima.
 
     ``max_topics`` is the largest element count of a non-null topics array,
     counting null and empty elements. Stars and forks are snapshots and are
     reduced with ``max``, never summed. Repositories rarely repeat, so this
     barely shrinks the input: treat it as a full shuffle and never broadcast it.
+    ``activity=True`` adds ``distinct_event_types`` and ``years_active`` in
+    the same aggregation, so the activity index can share this one shuffle.
     """
-    return events.groupBy("repo_name", "language").agg(
+    aggs = [
         F.max("stars").alias("max_stars"),
         F.max("forks").alias("max_forks"),
         F.max(F.array_size("topics")).alias("max_topics"),
         F.count(F.lit(1)).alias("total_events"),
-    )
+    ]
+    if activity:
+        aggs += [
+            F.count_distinct("event_type").alias("distinct_event_types"),
+            distinct_years(min_year, max_year).alias("years_active"),
+        ]
+    return events.groupBy("repo_name", "language").agg(*aggs)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendforge.functions.rounding import round_half_up, round_ratio
-from trendforge.operators.cleaning import MAX_YEAR, MIN_YEAR, repo_rollup, yearly_counts
+from trendforge.operators.cleaning import MAX_YEAR, MIN_YEAR, distinct_years, repo_rollup, yearly_counts
 from trendforge.operators.shared import dense_rank_cut, period_growth, top_k
 
 
@@ -165,37 +165,22 @@ def star_distribution_by_event(events: DataFrame) -> DataFrame:
     )
 
 
-def _year_mask(min_year: int, max_year: int) -> Column:
-    """Bit (event_year - min_year) set; OR-ing these counts distinct years exactly.
-
-    Clean events lie in [min_year, max_year], so the mask is bounded and the
-    count needs no distinct aggregation (no ``Expand``, no extra shuffle).
-    """
-    offset = (F.col("event_year") - F.lit(min_year)).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
-
-
-def _distinct_years(min_year: int, max_year: int) -> Column:
-    if max_year - min_year < 63:
-        return F.bit_count(F.bit_or(_year_mask(min_year, max_year))).cast("bigint")
-    return F.count_distinct("event_year")
-
-
 def activity_index(
-    events: DataFrame, k: int = 100, min_year: int = MIN_YEAR, max_year: int = MAX_YEAR
+    events: DataFrame,
+    k: int = 100,
+    min_year: int = MIN_YEAR,
+    max_year: int = MAX_YEAR,
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """Score each (repo_name, language): events x distinct non-null types x distinct years.
 
     The score is 0 when every event type is null. Years are counted with a
     bitmask, so the only distinct aggregate is over event types and the plan
-    needs one shuffle on the repository key.
+    needs one shuffle on the repository key. ``rollup`` may be a
+    ``repo_rollup(events, activity=True)`` already computed, which saves
+    that shuffle.
     """
-    stats = events.groupBy("repo_name", "language").agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct("event_type").alias("distinct_event_types"),
-        _distinct_years(min_year, max_year).alias("years_active"),
-        F.max("stars").alias("max_stars"),
-    )
+    stats = rollup if rollup is not None else repo_rollup(events, activity=True, min_year=min_year, max_year=max_year)
     scored = stats.withColumn(
         "activity_score",
         F.col("total_events") * F.col("distinct_event_types") * F.col("years_active"),
@@ -282,7 +267,7 @@ def _user_aggregates(min_year: int, max_year: int) -> list[Column]:
         F.count(F.lit(1)).alias("total_events"),
         F.count_distinct("repo_name").alias("repos_contributed"),
         F.count_distinct("language").alias("languages_used"),
-        _distinct_years(min_year, max_year).alias("years_active"),
+        distinct_years(min_year, max_year).alias("years_active"),
         F.max("stars").alias("max_repo_stars"),
     ]
 
@@ -323,20 +308,25 @@ def user_profiles(
 ) -> DataFrame:
     """``user_activity`` plus favourite language and most frequent event type.
 
-    Both come from Spark's ``mode`` in the same aggregate, which keeps one
-    value-to-count map per group (bounded by the distinct values, not the
-    rows) and breaks ties to the smallest value. Null types are skipped; an
-    account whose types are all null gets ``'Unknown'``.
+    Both come from Spark's ``mode``, which keeps one value-to-count map per
+    group (bounded by the distinct values, not the rows) and breaks ties to
+    the smallest value. Null types are skipped; an account whose types are
+    all null gets ``'Unknown'``. The modes are a separate aggregate keyed by
+    login alone, joined null-safely to the counts: inside the distinct
+    counts' ``Expand`` every (login, value) group would carry the maps too.
     """
-    stats = events.groupBy(F.col("actor_login").alias("username")).agg(
-        *_user_aggregates(min_year, max_year),
+    login = F.col("actor_login").alias("username")
+    stats = events.groupBy(login).agg(*_user_aggregates(min_year, max_year))
+    modes = events.groupBy(login).agg(
         F.mode("language", deterministic=True).alias("favorite_language"),
         F.mode("event_type", deterministic=True).alias("primary_type"),
     )
-    profiled = stats.withColumn(
-        "primary_activity", F.coalesce(F.col("primary_type"), F.lit("Unknown"))
+    joined = stats.join(modes, stats["username"].eqNullSafe(modes["username"]), "left").select(
+        stats["*"],
+        "favorite_language",
+        F.coalesce(F.col("primary_type"), F.lit("Unknown")).alias("primary_activity"),
     )
-    return _top_users(profiled, k).select(*_USER_COLUMNS, "favorite_language", "primary_activity")
+    return _top_users(joined, k).select(*_USER_COLUMNS, "favorite_language", "primary_activity")
 
 
 def weighted_repo_score(

@@ -7,7 +7,10 @@
 3. The clean table, read back, is what every analysis shares: writing it
    cuts the lineage (a lost executor recomputes from the table, not from the
    raw log), and each analysis then reads only the columns it needs. The
-   per-repository rollup, which three analyses use, is written once too.
+   per-repository rollup, with distinct event types and active years, is
+   written once too: it serves the star leaderboard, the star distribution,
+   the activity index and the ecosystem health, so the events are shuffled
+   by repository only once.
 4. Each result is written with its row count observed during the write.
 """
 
@@ -71,9 +74,9 @@ def stage_clean_events(
     path = f"{work_dir}/clean_events"
     write_table(cl.clean_events(counted, min_year, max_year), path, fmt="parquet")
     counts = obs.get
-    counts_df = spark.createDataFrame(
-        [(int(counts["raw_records"]), int(counts["clean_records"]))],
-        "raw_records bigint, clean_records bigint",
+    counts_df = spark.range(1).select(
+        F.lit(int(counts["raw_records"])).cast("bigint").alias("raw_records"),
+        F.lit(int(counts["clean_records"])).cast("bigint").alias("clean_records"),
     )
     clean = spark.read.schema(FLAT_EVENT_SCHEMA).parquet(path)
     return clean, cl.audit_from_counts(counts_df)
@@ -87,7 +90,7 @@ def analyses(clean: DataFrame, rollup: DataFrame, user_k: int = 5000) -> dict[st
         "topic_trends": lambda: tr.topic_trends(clean),
         "yoy_language_growth": lambda: tr.yoy_growth(clean, "language"),
         "star_distribution": lambda: tr.star_distribution(clean, rollup=rollup),
-        "activity_index": lambda: tr.activity_index(clean),
+        "activity_index": lambda: tr.activity_index(clean, rollup=rollup),
         "ecosystem_health": lambda: tr.ecosystem_health(clean, metrics=tr.ecosystem_metrics(clean, rollup=rollup)),
         "user_profiles": lambda: tr.user_profiles(clean, k=user_k),
     }
@@ -110,7 +113,7 @@ def run_trend_report(
     """
     clean, audit = stage_clean_events(spark, log, work_dir)
     rollup_path = f"{work_dir}/repo_rollup"
-    write_table(cl.repo_rollup(clean), rollup_path, fmt="parquet")
+    write_table(cl.repo_rollup(clean, activity=True), rollup_path, fmt="parquet")
     rollup = spark.read.parquet(rollup_path)
 
     jobs = analyses(clean, rollup)
