@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from trendforge.schema import ACTIVITY_LOG_SCHEMA, RAW_EVENT_SCHEMA, TABLE_SCHEMAS
 
 # Hourly archive names: YYYY-MM-DD-H.json.gz, the hour not zero-padded.
-ARCHIVE_NAME_PATTERN = r"(\d{4}-\d{2}-\d{2}-\d{1,2}\.json(\.gz)?)"
+ARCHIVE_NAME_PATTERN = r"^\d{4}-\d{2}-\d{2}-\d{1,2}\.json(\.gz)?$"
 
 
 def archive_name(path: Column) -> Column:
@@ -17,11 +17,17 @@ def archive_name(path: Column) -> Column:
 
     A landed archive is either one file (``.../2024-04-30-0.json.gz``) or a
     folder of parts with that name; either way the archive name is returned.
-    Paths that follow no archive naming give their last path element.
+    Paths that follow no archive naming give their last path element. Only
+    the last two path elements are tested, with an anchored pattern, since
+    this runs for every scanned row.
     """
-    found = F.regexp_extract(path, ARCHIVE_NAME_PATTERN, 1)
-    last = F.regexp_extract(path, r"([^/]+)$", 1)
-    return F.when(found != "", found).otherwise(last)
+    file_name = F.substring_index(path, "/", -1)
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return (
+        F.when(file_name.rlike(ARCHIVE_NAME_PATTERN), file_name)
+        .when(parent.rlike(ARCHIVE_NAME_PATTERN), parent)
+        .otherwise(file_name)
+    )
 
 
 def read_events(spark: SparkSession, path: str | list[str], fmt: str = "json") -> DataFrame:
