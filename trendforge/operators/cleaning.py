@@ -69,7 +69,7 @@ def is_clean(min_year: int = MIN_YEAR, max_year: int = MAX_YEAR) -> Column:
     A null ``created_at`` has a null ``event_year``, so the year test covers
     it. The year is tested with one ``IN`` list rather than two comparisons:
     when the filter is pushed below the projection, Catalyst inlines the
-    parsed year, and a single reference parses each row's time only once.
+    parsed year, and a single use of it parses each row's time only once.
     """
     return (
         F.col("language").isNotNull()

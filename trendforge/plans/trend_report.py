@@ -8,7 +8,7 @@
    cuts the lineage (a lost executor recomputes from the table, not from the
    raw log), and each analysis then reads only the columns it needs. The
    per-repository rollup, with distinct event types and active years, is
-   written once too: it serves the star leaderboard, the star distribution,
+   computed once too: it serves the star leaderboard, the star distribution,
    the activity index and the ecosystem health, so the events are shuffled
    by repository only once.
 4. Each result is written with its row count observed during the write.
@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,29 +102,29 @@ def run_trend_report(
     log: DataFrame,
     out_dir: str,
     work_dir: str,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Compute and store the nine results; return (result_name, row_count) per result.
 
     Results go to ``<out_dir>/<name>`` as JSON Lines, replacing an earlier
-    run. ``work_dir`` holds the shared clean-event and rollup tables and
-    should be in storage every executor can reach. Up to ``parallelism``
-    analyses run as concurrent Spark jobs, which keeps a cluster busy while
-    small result stages finish.
+    run. ``work_dir`` holds the shared clean-event table and should be in
+    storage every executor can reach. The repository rollup is persisted
+    rather than written: its lineage starts at that durable table, so a lost
+    block is recomputed from it, not from the raw log. Up to ``parallelism``
+    results are written by concurrent Spark jobs, which keeps the cluster
+    busy while small result stages finish.
     """
     clean, audit = stage_clean_events(spark, log, work_dir)
-    rollup_path = f"{work_dir}/repo_rollup"
-    write_table(cl.repo_rollup(clean, activity=True), rollup_path, fmt="parquet")
-    rollup = spark.read.parquet(rollup_path)
-
-    jobs = analyses(clean, rollup)
-    counts: dict[str, int] = {}
-
-    def run(name: str) -> tuple[str, int]:
-        return name, write_counted(jobs[name](), f"{out_dir}/{name}")
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for name, rows in pool.map(run, list(jobs)):
-            counts[name] = rows
-    counts["cleaning_audit"] = write_counted(audit, f"{out_dir}/cleaning_audit")
+    rollup = cl.repo_rollup(clean, activity=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        builders = analyses(clean, rollup)
+        builders["cleaning_audit"] = lambda: audit
+
+        def run(name: str) -> tuple[str, int]:
+            return name, write_counted(builders[name](), f"{out_dir}/{name}")
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            counts = dict(pool.map(run, RESULT_NAMES))
+    finally:
+        rollup.unpersist()
     return spark.createDataFrame([(n, counts[n]) for n in RESULT_NAMES], SUMMARY_SCHEMA)
