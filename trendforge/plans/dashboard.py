@@ -8,6 +8,7 @@ failing. Each report is written as its own table, replacing the last run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,8 +91,19 @@ def load_results(spark: SparkSession, results_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def refresh_dashboard(spark: SparkSession, results_dir: str, out_dir: str) -> DataFrame:
-    """Rebuild and store the twelve report tables; return (report_name, row_count)."""
+def refresh_dashboard(
+    spark: SparkSession, results_dir: str, out_dir: str, parallelism: int = 8
+) -> DataFrame:
+    """Rebuild and store the twelve report tables; return (report_name, row_count).
+
+    The reports are independent small jobs, so up to ``parallelism`` of them
+    run concurrently.
+    """
     builders = report_builders(load_results(spark, results_dir))
-    counts = {name: write_counted(build(), f"{out_dir}/{name}") for name, build in builders.items()}
+
+    def run(name: str) -> tuple[str, int]:
+        return name, write_counted(builders[name](), f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = dict(pool.map(run, REPORT_NAMES))
     return spark.createDataFrame([(n, counts[n]) for n in REPORT_NAMES], SUMMARY_SCHEMA)
