@@ -171,3 +171,21 @@ def test_event_time_forms(spark):
     assert [got[str(i)] for i in range(len(texts))] == [s for _, s in texts]
     years = {r.event_id: r.event_year for r in flat.collect()}
     assert years["1"] == 2014
+
+
+def test_exact_ratio_rounding(spark):
+    from trendforge.functions.rounding import round_ratio
+
+    cases = [(1, 8, 2, 0.13), (-1, 8, 2, -0.13), (2, 3, 2, 0.67), (1, -8, 2, -0.13), (5, 0, 2, None), (0, 7, 1, 0.0), (1005, 1000, 2, 1.01), (-25, 10, 0, -3.0)]
+    df = spark.createDataFrame([(n, d) for n, d, _, _ in cases], "n bigint, d bigint")
+    got = df.select(*[round_ratio(F.lit(n), F.lit(d), s).alias(f"c{i}") for i, (n, d, s, _) in enumerate(cases)]).first()
+    assert list(got) == [e for _, _, _, e in cases]
+
+
+def test_compact_number_labels(spark):
+    from trendforge.functions.labels import compact_number
+
+    values = [None, 0, 999, 1000, 1049, 1050, 999_999, 1_000_000, 1_250_000, 12_345_678]
+    df = spark.createDataFrame([(v,) for v in values], "x bigint")
+    labels = [r.label for r in df.select(compact_number(F.col("x")).alias("label")).collect()]
+    assert labels == [None, "0", "999", "1.0K", "1.0K", "1.1K", "1000.0K", "1.0M", "1.3M", "12.3M"]
