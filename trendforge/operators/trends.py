@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from trendforge.functions.rounding import round_half_up, round_ratio
 from trendforge.operators.cleaning import MAX_YEAR, MIN_YEAR, distinct_years, repo_rollup, yearly_counts
@@ -351,3 +352,28 @@ def weighted_repo_score(
     )
     scored = maxima.withColumn("score", score)
     return scored.orderBy(F.col("score").desc(), F.col("repo_name").asc(), F.col("language").asc())
+
+
+def language_share_trend(events: DataFrame, key: str = "language") -> DataFrame:
+    """Each key's share of its year's clean events and the change from its previous observed year.
+
+    ``share = event_count / year_total``; ``share_change = share - prev_share``
+    where the previous year is the key's previous year present (null for its
+    first). Shares take out overall growth, so a language can gain events
+    while losing ground. Windows run over the (year, key) rollup only.
+    """
+    counts = yearly_counts(events, key)
+    year_total = F.sum("event_count").over(Window.partitionBy("year"))
+    shared = counts.withColumn("year_total", year_total).withColumn(
+        "share", F.col("event_count").cast("double") / F.col("year_total").cast("double")
+    )
+    prev = F.lag("share").over(Window.partitionBy(key).orderBy("year"))
+    return shared.withColumn("prev_share", prev).select(
+        "year",
+        key,
+        "event_count",
+        "year_total",
+        "share",
+        "prev_share",
+        (F.col("share") - F.col("prev_share")).alias("share_change"),
+    )

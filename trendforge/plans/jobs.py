@@ -394,3 +394,8 @@ def synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
         tiers=read_table(spark, data_dir, "star_tiers"),
         seed=SEED,
     )
+
+
+def language_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's share of its year's clean events and its change in share."""
+    return tr.language_share_trend(_clean(spark, data_dir))
