@@ -189,3 +189,28 @@ def test_compact_number_labels(spark):
     df = spark.createDataFrame([(v,) for v in values], "x bigint")
     labels = [r.label for r in df.select(compact_number(F.col("x")).alias("label")).collect()]
     assert labels == [None, "0", "999", "1.0K", "1.0K", "1.1K", "1000.0K", "1.0M", "1.3M", "12.3M"]
+
+
+def test_single_repo_language_and_zero_forks(spark):
+    rows = [
+        ("1", "PushEvent", "u1", "a/x", "Go", 10, 0, ["a"], "2020-01-01T00:00:00Z"),
+        ("2", "PushEvent", "u1", "a/y", "Go", 20, 0, ["a", "b"], "2020-01-02T00:00:00Z"),
+        ("3", "PushEvent", "u2", "b/x", "Zig", 5, 0, [], "2020-01-03T00:00:00Z"),
+    ]
+    clean = cl.clean_events(cl.flatten_events(_log(spark, rows)))
+    dist = {r.language: r for r in tr.star_distribution(clean).collect()}
+    assert dist["Zig"].stddev_stars is None and dist["Zig"].median_stars == 5
+    health = {r.language: r.health_score for r in tr.ecosystem_health(clean).collect()}
+    assert health["Go"] == 80.0 and 0.0 <= health["Zig"] <= 80.0
+
+
+def test_generated_log_by_rows_and_by_bytes(spark, sf001):
+    from trendforge.operators import synth as sy
+    from trendforge.sources.events import read_table
+
+    presets = [read_table(spark, sf001, n) for n in ("category_weights", "topic_pools", "star_tiers")]
+    by_rows = sy.generate_event_log(spark, *presets, n_rows=500, n_actors=40)
+    assert by_rows.count() == 500 and by_rows.select("actor.login").distinct().count() <= 40
+    by_bytes = sy.generate_event_log(spark, *presets, target_bytes=200_000, sample_rows=300)
+    size = by_bytes.select(F.sum(F.length(F.to_json(F.struct(*by_bytes.columns))) + 1)).first()[0]
+    assert abs(size - 200_000) < 0.1 * 200_000

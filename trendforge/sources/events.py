@@ -30,26 +30,36 @@ def archive_name(path: Column) -> Column:
     )
 
 
-def read_events(spark: SparkSession, path: str | list[str], fmt: str = "json") -> DataFrame:
-    """Scan raw events with the declared nested schema, never inferred.
+def read_events(
+    spark: SparkSession,
+    path: str | list[str],
+    fmt: str = "json",
+    schema: T.StructType | None = RAW_EVENT_SCHEMA,
+) -> DataFrame:
+    """Scan raw events with the declared nested schema, never inferred by default.
 
     JSON Lines are read in ``PERMISSIVE`` mode: a line that does not parse
     becomes a row whose fields are all null, with the line kept in
     ``corrupt_record``. ``source_file`` names the archive each line came
     from. ``fmt="parquet"`` reads a landed log table that already carries
-    those two columns.
+    those two columns. ``schema=None`` infers the JSON schema instead, which
+    costs an extra pass over the data and leaves event times as text.
     """
     if fmt == "parquet":
         return spark.read.schema(ACTIVITY_LOG_SCHEMA).parquet(*_as_list(path))
     if fmt != "json":
         raise ValueError(f"unsupported event format {fmt!r}")
-    schema = T.StructType(RAW_EVENT_SCHEMA.fields + [T.StructField("corrupt_record", T.StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
+    reader = (
+        spark.read.option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "corrupt_record")
-        .json(_as_list(path))
     )
+    if schema is not None:
+        if "corrupt_record" not in schema.fieldNames():
+            schema = T.StructType(schema.fields + [T.StructField("corrupt_record", T.StringType())])
+        reader = reader.schema(schema)
+    raw = reader.json(_as_list(path))
+    if "corrupt_record" not in raw.columns:
+        raw = raw.withColumn("corrupt_record", F.lit(None).cast("string"))
     return raw.withColumn("source_file", archive_name(F.col("_metadata.file_path")))
 
 
