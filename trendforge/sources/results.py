@@ -34,6 +34,8 @@ def read_result(
     A path that was never written gives an empty table with the same columns
     instead of an error, so a report over a missing result is simply empty.
     """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema)
     try:
         if fmt == "json":
@@ -47,6 +49,14 @@ def read_result(
     raise ValueError(f"unsupported result format {fmt!r}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def _is_missing_path(err: AnalysisException) -> bool:
     condition = err.getCondition() if hasattr(err, "getCondition") else None
     return condition == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
