@@ -368,17 +368,21 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return db.refresh_dashboard(spark, f"{base}/results", f"{base}/reports")
 
 
-def store_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store language popularity as JSON Lines and read it back."""
-    path = job_dir(spark, "stored", "language_popularity")
+def _store_popularity(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    path = job_dir(spark, folder, "language_popularity")
     write_table(tr.language_popularity(_clean(spark, data_dir)), path, fmt="json")
     return read_result(spark, path, RESULT_SCHEMAS["language_popularity"])
 
 
+def store_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store language popularity as JSON Lines and read it back."""
+    return _store_popularity(spark, data_dir, "stored")
+
+
 def reload_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload a stored result, and a never-stored one as an empty table."""
-    stored = store_result(spark, data_dir)
-    missing = read_result(spark, job_dir(spark, "stored", "never_written"), RESULT_SCHEMAS["language_popularity"])
+    stored = _store_popularity(spark, data_dir, "reloaded")
+    missing = read_result(spark, job_dir(spark, "reloaded", "never_written"), RESULT_SCHEMAS["language_popularity"])
     return stored.unionByName(missing)
 
 
