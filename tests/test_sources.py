@@ -7,6 +7,7 @@ import gzip
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendforge.operators import cleaning as cl
@@ -133,3 +134,14 @@ def test_flatten_reads_only_needed_nested_fields(spark, sf001):
     log = read_events(spark, os.path.join(sf001, "activity_log.parquet"), fmt="parquet")
     plan = cl.clean_events(cl.flatten_events(log)).select("language", F.col("event_year"))._jdf.queryExecution().executedPlan().toString()
     assert "description" not in plan and "payload" not in plan
+
+
+def test_write_refuses_folders_it_did_not_write(spark, scratch_dir):
+    keep = os.path.join(scratch_dir, "notes")
+    os.makedirs(keep)
+    with open(os.path.join(keep, "todo.txt"), "w") as out:
+        out.write("keep me\n")
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(ValueError):
+        write_table(df, keep)
+    assert os.listdir(keep) == ["todo.txt"]

@@ -8,12 +8,16 @@ from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "json", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``, replacing what a previous run stored there.
+    """Write ``df`` to ``path``, replacing a result a previous run stored there.
 
     JSON Lines keep null fields as explicit nulls (``ignoreNullFields=false``)
     so that every stored object has every column. The write is distributed:
     each task writes its own part file and no row passes through the driver.
+    Only a finished Spark output folder (one holding ``_SUCCESS``) or an
+    empty folder is replaced; any other existing path is refused, so a
+    mistyped path never wipes unrelated files.
     """
+    _check_replaceable(df.sparkSession, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -25,6 +29,19 @@ def write_table(df: DataFrame, path: str, fmt: str = "json", partition_by: list[
         raise ValueError(f"unsupported result format {fmt!r}")
 
 
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return
+    if fs.isFile(target):
+        raise ValueError(f"refusing to replace the file {path}: results are written as folders")
+    children = fs.listStatus(target)
+    if len(children) and not fs.exists(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")):
+        raise ValueError(f"refusing to replace {path}: it is not a stored result")
+
+
 def read_result(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json", multiline: bool = False
 ) -> DataFrame:
