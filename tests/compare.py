@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -61,7 +62,7 @@ def _plain(v):
         return tuple(_plain(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_plain(x) for x in v)
-    if hasattr(v, "__int__") and type(v).__name__ in ("Decimal",):
+    if isinstance(v, Decimal):
         return float(v)
     return v
 

@@ -102,7 +102,7 @@ def share_of_slice(slice_df: DataFrame, metric: str, share: str = "share") -> Da
 def leaderboard(result: DataFrame, order: list[Column], n: int = 50) -> DataFrame:
     """The first ``n`` rows of a ranked result with a 1-based ``position`` first."""
     top = with_position(top_k(result, order, n), order)
-    return top.select("position", *[c for c in result.columns])
+    return top.select("position", *result.columns)
 
 
 def star_leaders(distribution: DataFrame, by: str = "mean", n: int = 15) -> DataFrame:
