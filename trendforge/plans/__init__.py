@@ -1,0 +1 @@
+"""Ready-to-run jobs and pipelines built from the operators."""

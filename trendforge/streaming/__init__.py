@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed hourly archive files."""
