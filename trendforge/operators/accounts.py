@@ -36,12 +36,20 @@ def event_order() -> list[Column]:
     return [F.col("created_at").desc(), F.col("event_id").asc()]
 
 
+def cap_per_account(df: DataFrame, login: str, order_by: list[Column], n: int | None = PAGE_SIZE) -> DataFrame:
+    """Keep each account's first ``n`` rows in ``order_by``, as one page of a listing.
+
+    Adds the 1-based ``position``. ``n=None`` lifts the cap (every row numbered).
+    """
+    return top_n_per_group(df, [login], order_by, n)
+
+
 def cap_account_repos(repos: DataFrame, n: int | None = PAGE_SIZE) -> DataFrame:
     """Each account's ``n`` most-starred repositories, with their 1-based ``position``.
 
     Order: stars descending, then full_name, then repo_id. ``n=None`` keeps all.
     """
-    return top_n_per_group(repos, ["owner_login"], repo_order(), n)
+    return cap_per_account(repos, "owner_login", repo_order(), n)
 
 
 def cap_account_events(events: DataFrame, n: int | None = PAGE_SIZE) -> DataFrame:
@@ -50,7 +58,7 @@ def cap_account_events(events: DataFrame, n: int | None = PAGE_SIZE) -> DataFram
     Order: time descending, then event_id, since several events can share an
     instant. ``n=None`` keeps all.
     """
-    return top_n_per_group(events, ["login"], event_order(), n)
+    return cap_per_account(events, "login", event_order(), n)
 
 
 def _named_language() -> Column:
