@@ -162,7 +162,7 @@ ACTIVITY_COUNT_TYPE = T.ArrayType(
 def _ordered_array(position: Column, fields: Sequence[Column], keep: Column | None = None) -> Column:
     """collect_list of structs in ``position`` order, the position dropped afterwards.
 
-    Each account contributes at most ``k`` rows here, so the list is bounded.
+    Each account contributes at most one page of rows here, so the list is bounded.
     """
     item = F.struct(position.alias("pos"), F.struct(*fields).alias("item"))
     if keep is not None:
@@ -170,6 +170,31 @@ def _ordered_array(position: Column, fields: Sequence[Column], keep: Column | No
     return F.transform(F.array_sort(F.collect_list(item)), lambda x: x["item"])
 
 
+def _ranked_counts(values: Column, k: int, name: str) -> Column:
+    """The ``k`` most frequent values of a (bounded) array with their counts.
+
+    Sorted by count descending, then value ascending, as structs
+    ``(name, count)``. Used on one page of an account's rows, so the
+    quadratic counting touches at most a page of values.
+    """
+    counted = F.transform(
+        F.array_distinct(values),
+        lambda v: F.struct(v.alias("value"), F.size(F.filter(values, lambda x: x == v)).cast("bigint").alias("count")),
+    )
+
+    def order(a: Column, b: Column) -> Column:
+        return (
+            F.when(a["count"] > b["count"], F.lit(-1))
+            .when(a["count"] < b["count"], F.lit(1))
+            .when(a["value"] < b["value"], F.lit(-1))
+            .when(a["value"] > b["value"], F.lit(1))
+            .otherwise(F.lit(0))
+        )
+
+    top = F.slice(F.array_sort(counted, order), 1, k)
+    return F.transform(top, lambda x: F.struct(x["value"].alias(name), x["count"].alias("count")))
+
+
 def account_profiles(
     accounts: DataFrame,
     repos: DataFrame,
@@ -200,29 +225,34 @@ def account_profiles(
     capped_repos = cap_account_repos(repos, page)
     capped_events = cap_account_events(events, page)
 
+    # One aggregation per input over its capped page: totals, the top
+    # repositories and the ranked language and type counts all come from
+    # bounded per-login lists, so each table is scanned and shuffled once.
     named = _named_language()
     repo_side = capped_repos.groupBy(F.col("owner_login").alias("login")).agg(
         F.sum("stargazers_count").alias("total_stars"),
         F.sum("forks_count").alias("total_forks"),
-        F.count_distinct(named).alias("languages_used"),
-        F.mode(named, deterministic=True).alias("favorite_language"),
+        F.collect_list(named).alias("__languages"),
         _ordered_array(F.col("position"), _display_repo_fields(), F.col("position") <= F.lit(k)).alias(
             "top_repos"
         ),
     )
-    lang_counts = language_breakdown(capped_repos, k)
-    lang_side = lang_counts.groupBy("login").agg(
-        _ordered_array(F.col("position"), [F.col("language"), F.col("count")]).alias("language_breakdown")
-    )
-    type_counts = activity_breakdown(capped_events, k)
-    event_side = type_counts.groupBy("login").agg(
-        _ordered_array(F.col("position"), [F.col("event_type"), F.col("count")]).alias("activity_breakdown"),
-        F.min_by("event_type", "position").alias("primary_type"),
+    repo_side = repo_side.select(
+        "login",
+        "total_stars",
+        "total_forks",
+        "top_repos",
+        F.size(F.array_distinct("__languages")).cast("bigint").alias("languages_used"),
+        _ranked_counts(F.col("__languages"), k, "language").alias("language_breakdown"),
+    ).withColumn("favorite_language", F.try_element_at("language_breakdown", F.lit(1))["language"])
+    event_side = capped_events.groupBy("login").agg(
+        F.collect_list(F.coalesce(F.col("type"), F.lit(""))).alias("__types")
     )
+    event_side = event_side.select(
+        "login", _ranked_counts(F.col("__types"), k, "event_type").alias("activity_breakdown")
+    ).withColumn("primary_type", F.try_element_at("activity_breakdown", F.lit(1))["event_type"])
 
-    joined = accounts.join(repo_side, "login", "left").join(lang_side, "login", "left").join(
-        event_side, "login", "left"
-    )
+    joined = accounts.join(repo_side, "login", "left").join(event_side, "login", "left")
     return joined.select(
         F.col("login").alias("username"),
         "name",
