@@ -116,3 +116,22 @@ def test_generated_events_are_deterministic_and_clean(spark):
     for cat, w in type_w.items():
         p = w / total
         assert abs(counts[cat] / n - p) <= 4 * math.sqrt(p * (1 - p) / n) + 1 / n
+
+
+def test_repo_metrics_follow_tiers(spark):
+    from trendforge.plans import jobs
+
+    data_dir = os.path.join(data_root(), "sf0.1")
+    drawn = jobs.repo_metrics_draw(spark, data_dir)
+    again = jobs.repo_metrics_draw(spark, data_dir).repartition(7)
+    assert sorted(drawn.collect()) == sorted(again.collect())
+    tiers = read_table(spark, data_dir, "star_tiers").collect()
+    total = sum(t.weight for t in tiers)
+    rows = drawn.collect()
+    n = len(rows)
+    for t in tiers:
+        inside = [r for r in rows if t.lo <= r.stars <= t.hi]
+        p = t.weight / total
+        assert abs(len(inside) / n - p) <= 4 * math.sqrt(p * (1 - p) / n) + 1 / n
+    for r in rows:
+        assert r.forks >= 0 and r.size_kb >= 10 and 0 <= r.open_issues <= max(1, r.stars // 10)

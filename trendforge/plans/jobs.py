@@ -403,3 +403,10 @@ def synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's share of its year's clean events and its change in share."""
     return tr.language_share_trend(_clean(spark, data_dir))
+
+
+def repo_metrics_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic stars, forks, size and open issues for every listed repository."""
+    repos = read_table(spark, data_dir, "account_repos").select("repo_id", "owner_login")
+    drawn = sy.with_repo_metrics(repos, read_table(spark, data_dir, "star_tiers"), "repo_id", seed=SEED)
+    return drawn.select("repo_id", "owner_login", "stars", "forks", "size_kb", "open_issues")
