@@ -145,3 +145,13 @@ def test_write_refuses_folders_it_did_not_write(spark, scratch_dir):
     with pytest.raises(ValueError):
         write_table(df, keep)
     assert os.listdir(keep) == ["todo.txt"]
+
+
+def test_reads_an_indented_json_array_file(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "array")
+    os.makedirs(path)
+    rows = [{"year": 2020, "language": "Go", "event_count": 5, "rank": 1}, {"year": 2020, "language": "C", "rank": 2}]
+    with open(os.path.join(path, "result.json"), "w") as out:
+        json.dump(rows, out, indent=2)
+    back = read_result(spark, path, RESULT_SCHEMAS["language_popularity"], multiline=True).collect()
+    assert sorted(tuple(r) for r in back) == [(2020, "C", None, 2), (2020, "Go", 5, 1)]
