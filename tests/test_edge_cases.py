@@ -176,9 +176,20 @@ def test_event_time_forms(spark):
 def test_exact_ratio_rounding(spark):
     from trendforge.functions.rounding import round_ratio
 
-    cases = [(1, 8, 2, 0.13), (-1, 8, 2, -0.13), (2, 3, 2, 0.67), (1, -8, 2, -0.13), (5, 0, 2, None), (0, 7, 1, 0.0), (1005, 1000, 2, 1.01), (-25, 10, 0, -3.0)]
-    df = spark.createDataFrame([(n, d) for n, d, _, _ in cases], "n bigint, d bigint")
-    got = df.select(*[round_ratio(F.lit(n), F.lit(d), s).alias(f"c{i}") for i, (n, d, s, _) in enumerate(cases)]).first()
+    # (numerator, denominator, scale, expected)
+    cases = [
+        (1, 8, 2, 0.13),
+        (-1, 8, 2, -0.13),
+        (2, 3, 2, 0.67),
+        (1, -8, 2, -0.13),
+        (5, 0, 2, None),
+        (0, 7, 1, 0.0),
+        (1005, 1000, 2, 1.01),
+        (-25, 10, 0, -3.0),
+    ]
+    df = spark.range(1)
+    columns = [round_ratio(F.lit(n), F.lit(d), s).alias(f"c{i}") for i, (n, d, s, _) in enumerate(cases)]
+    got = df.select(*columns).first()
     assert list(got) == [e for _, _, _, e in cases]
 
 

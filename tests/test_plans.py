@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,8 +26,12 @@ def _plan(df) -> str:
 def report(spark, sf001, tmp_path_factory):
     base = str(tmp_path_factory.mktemp("report"))
     log = read_events(spark, os.path.join(sf001, "activity_log.parquet"), fmt="parquet")
-    first = {r.result_name: r.row_count for r in trr.run_trend_report(spark, log, f"{base}/out", f"{base}/work").collect()}
-    again = {r.result_name: r.row_count for r in trr.run_trend_report(spark, log, f"{base}/out", f"{base}/work").collect()}
+    def run() -> dict:
+        summary = trr.run_trend_report(spark, log, f"{base}/out", f"{base}/work")
+        return {r.result_name: r.row_count for r in summary.collect()}
+
+    first = run()
+    again = run()
     return base, first, again
 
 
@@ -50,7 +55,8 @@ def test_stored_results_equal_the_standalone_queries(spark, sf001, report):
 
 def test_dashboard_refresh_from_results_and_from_nothing(spark, report, tmp_path):
     base = report[0]
-    counts = {r.report_name: r.row_count for r in db.refresh_dashboard(spark, f"{base}/out", str(tmp_path / "r")).collect()}
+    refreshed = db.refresh_dashboard(spark, f"{base}/out", str(tmp_path / "r"))
+    counts = {r.report_name: r.row_count for r in refreshed.collect()}
     assert list(counts) == db.REPORT_NAMES
     assert counts["report_overview"] == 1 and counts["health_profile"] == 25
     assert counts["stars_leaderboard"] == 50 and counts["latest_year_languages"] == 15
@@ -95,7 +101,9 @@ def test_global_top_k_is_take_ordered(spark, sf0001):
 
 def test_requested_logins_reach_the_scans(spark, sf0001):
     plan = _plan(jobs.account_profiles_for_logins(spark, sf0001))
-    assert plan.count("In(login") + plan.count("In(owner_login") >= 2 or "PushedFilters: [IsNotNull(login), In(login" in plan
+    pushed = re.findall(r"PushedFilters: \[[^\]]*\]", plan)
+    assert sum("In(login" in p for p in pushed) == 2, pushed
+    assert sum("In(owner_login" in p for p in pushed) == 1, pushed
 
 
 def test_activity_index_needs_one_distinct_aggregate(spark, sf0001):

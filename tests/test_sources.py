@@ -132,7 +132,8 @@ def test_budget_report_counts_lines_and_empty_files(spark):
 
 def test_flatten_reads_only_needed_nested_fields(spark, sf001):
     log = read_events(spark, os.path.join(sf001, "activity_log.parquet"), fmt="parquet")
-    plan = cl.clean_events(cl.flatten_events(log)).select("language", F.col("event_year"))._jdf.queryExecution().executedPlan().toString()
+    narrow = cl.clean_events(cl.flatten_events(log)).select("language", F.col("event_year"))
+    plan = narrow._jdf.queryExecution().executedPlan().toString()
     assert "description" not in plan and "payload" not in plan
 
 

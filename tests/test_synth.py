@@ -44,7 +44,8 @@ def test_weighted_choice_ignores_partitioning(spark):
 def test_weighted_choice_per_group_and_missing_group(spark):
     weights = spark.createDataFrame([(1, "a", 1.0), (2, "b", 1.0)], "g int, category string, weight double")
     rows = spark.createDataFrame([("k1", 1), ("k2", 2), ("k3", 3)], "key string, grp int")
-    drawn = {r.key: r.category for r in sy.with_weighted_choice(rows, weights, "key", 1, "s", by=[("grp", "g")]).collect()}
+    chosen = sy.with_weighted_choice(rows, weights, "key", 1, "s", by=[("grp", "g")])
+    drawn = {r.key: r.category for r in chosen.collect()}
     assert drawn == {"k1": "a", "k2": "b", "k3": None}
 
 
@@ -73,7 +74,9 @@ def test_event_time_draw_meets_its_statistical_law(spark):
     spans = flat.select(
         "event_year",
         F.unix_seconds("event_time").alias("s"),
-        F.unix_seconds(F.make_timestamp(F.col("event_year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))).alias("start"),
+        F.unix_seconds(
+            F.make_timestamp(F.col("event_year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+        ).alias("start"),
     ).collect()
     halves = Counter()
     sizes = Counter()
