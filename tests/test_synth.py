@@ -138,3 +138,11 @@ def test_repo_metrics_follow_tiers(spark):
         assert abs(len(inside) / n - p) <= 4 * math.sqrt(p * (1 - p) / n) + 1 / n
     for r in rows:
         assert r.forks >= 0 and r.size_kb >= 10 and 0 <= r.open_issues <= max(1, r.stars // 10)
+
+
+def test_both_hashings_follow_weights(spark):
+    weights = _weights(spark, [("a", 1.0), ("b", 3.0)])
+    for hashing in ("md5", "xxhash64"):
+        drawn = sy.with_weighted_choice(_keys(spark), weights, "key", 11, "h", hashing=hashing)
+        share = drawn.filter(F.col("category") == "b").count() / N
+        assert abs(share - 0.75) < 4 * math.sqrt(0.75 * 0.25 / N) + 1 / N
