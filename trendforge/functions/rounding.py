@@ -26,7 +26,9 @@ def round_ratio(numerator: Column, denominator: Column, scale: int) -> Column:
     # floor((2|n|·10^s + |d|) / (2|d|)) is |n/d|·10^s rounded half up.
     steps = F.call_function("div", F.abs(num) * factor * two + F.abs(den), two * F.abs(den))
     signed = F.when((num < 0) != (den < 0), -steps).otherwise(steps)
-    value = signed.cast("double") / F.lit(float(10**scale))
+    # Divide in decimal, then convert once: the double is the one nearest the
+    # exact rounded value even where it no longer fits in 53 bits.
+    value = (signed.cast(_EXACT) / factor).cast("double")
     return F.when(den.isNotNull() & (den != 0), value)
 
 

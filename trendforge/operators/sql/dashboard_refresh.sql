@@ -96,8 +96,8 @@ SELECT 'growth_year_slice' AS report_name, CAST((SELECT count(*) FROM (
 WITH growth AS (
 SELECT "year", "language", event_count, prev_year_count,
        sign(event_count - prev_year_count)
-         * CAST((2 * CAST(abs(event_count - prev_year_count) AS HUGEINT) * 100 * 100 + prev_year_count)
-                // (2 * prev_year_count) AS DOUBLE) / 100 AS growth_rate,
+         * CAST(CAST((2 * CAST(abs(event_count - prev_year_count) AS HUGEINT) * 100 * 100 + prev_year_count)
+                // (2 * prev_year_count) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS growth_rate,
        event_count - prev_year_count AS absolute_change
 FROM (
     SELECT "year", "language", event_count,
@@ -203,7 +203,7 @@ UNION ALL
 SELECT 'star_leaders_by_mean' AS report_name, CAST((SELECT count(*) FROM (
 WITH dist AS (
 SELECT "language", repo_count,
-       CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n) // (2 * nullif(n, 0)) AS DOUBLE) / 100 AS avg_stars,
+       CAST(CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n) // (2 * nullif(n, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_stars,
        median_stars, max_stars, total_stars,
        CAST(round(CAST(CAST(sd AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS stddev_stars
 FROM (
@@ -228,7 +228,7 @@ UNION ALL
 SELECT 'star_leaders_by_total' AS report_name, CAST((SELECT count(*) FROM (
 WITH dist AS (
 SELECT "language", repo_count,
-       CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n) // (2 * nullif(n, 0)) AS DOUBLE) / 100 AS avg_stars,
+       CAST(CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n) // (2 * nullif(n, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_stars,
        median_stars, max_stars, total_stars,
        CAST(round(CAST(CAST(sd AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS stddev_stars
 FROM (
@@ -244,7 +244,7 @@ FROM (
     GROUP BY "language"
 )
 )
-SELECT "language", total_stars, sign(total_stars) * CAST((2 * CAST(abs(total_stars) AS HUGEINT) * 10 + 1000000) // (2 * nullif(1000000, 0)) AS DOUBLE) / 10 AS total_stars_millions
+SELECT "language", total_stars, sign(total_stars) * CAST(CAST((2 * CAST(abs(total_stars) AS HUGEINT) * 10 + 1000000) // (2 * nullif(1000000, 0)) AS DECIMAL(38, 0)) * 0.1 AS DOUBLE) AS total_stars_millions
 FROM dist
 ORDER BY total_stars DESC NULLS LAST, "language" ASC
 LIMIT 15
@@ -254,10 +254,10 @@ SELECT 'health_profile' AS report_name, CAST((SELECT count(*) FROM (
 WITH health AS (
 WITH metrics AS (
 SELECT "language", total_repos, total_stars, total_forks,
-       CAST((2 * CAST(sum_topics AS HUGEINT) * 100 + n_topics) // (2 * nullif(n_topics, 0)) AS DOUBLE) / 100 AS avg_topics,
+       CAST(CAST((2 * CAST(sum_topics AS HUGEINT) * 100 + n_topics) // (2 * nullif(n_topics, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_topics,
        total_events,
-       CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n_stars) // (2 * nullif(n_stars, 0)) AS DOUBLE) / 100 AS avg_stars_per_repo,
-       CAST((2 * CAST(total_forks AS HUGEINT) * 100 + n_forks) // (2 * nullif(n_forks, 0)) AS DOUBLE) / 100 AS avg_forks_per_repo
+       CAST(CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n_stars) // (2 * nullif(n_stars, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_stars_per_repo,
+       CAST(CAST((2 * CAST(total_forks AS HUGEINT) * 100 + n_forks) // (2 * nullif(n_forks, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_forks_per_repo
 FROM (
     SELECT "language", count(*) AS total_repos,
            CAST(sum(max_stars) AS BIGINT) AS total_stars, CAST(sum(max_forks) AS BIGINT) AS total_forks,
@@ -301,13 +301,13 @@ maxima AS (
     FROM pool
 ),
 shown AS (SELECT * FROM pool CROSS JOIN maxima WHERE position <= 5)
-SELECT "language", position, 'repos' AS metric, CASE WHEN m_repos > 0 AND total_repos IS NOT NULL THEN sign(CAST(total_repos AS HUGEINT) * 100) * CAST((2 * CAST(abs(CAST(total_repos AS HUGEINT) * 100) AS HUGEINT) * 10 + m_repos) // (2 * nullif(m_repos, 0)) AS DOUBLE) / 10 ELSE 0.0 END AS pct FROM shown
+SELECT "language", position, 'repos' AS metric, CASE WHEN m_repos > 0 AND total_repos IS NOT NULL THEN sign(CAST(total_repos AS HUGEINT) * 100) * CAST(CAST((2 * CAST(abs(CAST(total_repos AS HUGEINT) * 100) AS HUGEINT) * 10 + m_repos) // (2 * nullif(m_repos, 0)) AS DECIMAL(38, 0)) * 0.1 AS DOUBLE) ELSE 0.0 END AS pct FROM shown
 UNION ALL
-SELECT "language", position, 'stars', CASE WHEN m_stars > 0 AND total_stars IS NOT NULL THEN sign(CAST(total_stars AS HUGEINT) * 100) * CAST((2 * CAST(abs(CAST(total_stars AS HUGEINT) * 100) AS HUGEINT) * 10 + m_stars) // (2 * nullif(m_stars, 0)) AS DOUBLE) / 10 ELSE 0.0 END FROM shown
+SELECT "language", position, 'stars', CASE WHEN m_stars > 0 AND total_stars IS NOT NULL THEN sign(CAST(total_stars AS HUGEINT) * 100) * CAST(CAST((2 * CAST(abs(CAST(total_stars AS HUGEINT) * 100) AS HUGEINT) * 10 + m_stars) // (2 * nullif(m_stars, 0)) AS DECIMAL(38, 0)) * 0.1 AS DOUBLE) ELSE 0.0 END FROM shown
 UNION ALL
-SELECT "language", position, 'forks', CASE WHEN m_forks > 0 AND total_forks IS NOT NULL THEN sign(CAST(total_forks AS HUGEINT) * 100) * CAST((2 * CAST(abs(CAST(total_forks AS HUGEINT) * 100) AS HUGEINT) * 10 + m_forks) // (2 * nullif(m_forks, 0)) AS DOUBLE) / 10 ELSE 0.0 END FROM shown
+SELECT "language", position, 'forks', CASE WHEN m_forks > 0 AND total_forks IS NOT NULL THEN sign(CAST(total_forks AS HUGEINT) * 100) * CAST(CAST((2 * CAST(abs(CAST(total_forks AS HUGEINT) * 100) AS HUGEINT) * 10 + m_forks) // (2 * nullif(m_forks, 0)) AS DECIMAL(38, 0)) * 0.1 AS DOUBLE) ELSE 0.0 END FROM shown
 UNION ALL
-SELECT "language", position, 'activity', CASE WHEN m_events > 0 AND total_events IS NOT NULL THEN sign(CAST(total_events AS HUGEINT) * 100) * CAST((2 * CAST(abs(CAST(total_events AS HUGEINT) * 100) AS HUGEINT) * 10 + m_events) // (2 * nullif(m_events, 0)) AS DOUBLE) / 10 ELSE 0.0 END FROM shown
+SELECT "language", position, 'activity', CASE WHEN m_events > 0 AND total_events IS NOT NULL THEN sign(CAST(total_events AS HUGEINT) * 100) * CAST(CAST((2 * CAST(abs(CAST(total_events AS HUGEINT) * 100) AS HUGEINT) * 10 + m_events) // (2 * nullif(m_events, 0)) AS DECIMAL(38, 0)) * 0.1 AS DOUBLE) ELSE 0.0 END FROM shown
 UNION ALL
 SELECT "language", position, 'topics',
        CASE WHEN m_topics > 0 AND avg_topics IS NOT NULL

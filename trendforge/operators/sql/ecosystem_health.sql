@@ -1,9 +1,9 @@
 WITH metrics AS (
 SELECT "language", total_repos, total_stars, total_forks,
-       CAST((2 * CAST(sum_topics AS HUGEINT) * 100 + n_topics) // (2 * nullif(n_topics, 0)) AS DOUBLE) / 100 AS avg_topics,
+       CAST(CAST((2 * CAST(sum_topics AS HUGEINT) * 100 + n_topics) // (2 * nullif(n_topics, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_topics,
        total_events,
-       CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n_stars) // (2 * nullif(n_stars, 0)) AS DOUBLE) / 100 AS avg_stars_per_repo,
-       CAST((2 * CAST(total_forks AS HUGEINT) * 100 + n_forks) // (2 * nullif(n_forks, 0)) AS DOUBLE) / 100 AS avg_forks_per_repo
+       CAST(CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n_stars) // (2 * nullif(n_stars, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_stars_per_repo,
+       CAST(CAST((2 * CAST(total_forks AS HUGEINT) * 100 + n_forks) // (2 * nullif(n_forks, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_forks_per_repo
 FROM (
     SELECT "language", count(*) AS total_repos,
            CAST(sum(max_stars) AS BIGINT) AS total_stars, CAST(sum(max_forks) AS BIGINT) AS total_forks,

@@ -1,8 +1,8 @@
 WITH growth AS (
 SELECT "year", "language", event_count, prev_year_count,
        sign(event_count - prev_year_count)
-         * CAST((2 * CAST(abs(event_count - prev_year_count) AS HUGEINT) * 100 * 100 + prev_year_count)
-                // (2 * prev_year_count) AS DOUBLE) / 100 AS growth_rate,
+         * CAST(CAST((2 * CAST(abs(event_count - prev_year_count) AS HUGEINT) * 100 * 100 + prev_year_count)
+                // (2 * prev_year_count) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS growth_rate,
        event_count - prev_year_count AS absolute_change
 FROM (
     SELECT "year", "language", event_count,

@@ -1,7 +1,7 @@
 -- Over repositories; the median is the exact lower median, which an
 -- approximate median with enough accuracy reproduces on small groups.
 SELECT "language", repo_count,
-       CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n) // (2 * nullif(n, 0)) AS DOUBLE) / 100 AS avg_stars,
+       CAST(CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n) // (2 * nullif(n, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_stars,
        median_stars, max_stars, total_stars,
        CAST(round(CAST(CAST(sd AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS stddev_stars
 FROM (

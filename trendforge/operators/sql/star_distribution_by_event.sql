@@ -1,5 +1,5 @@
 SELECT "language", event_count,
-       CAST((2 * CAST(total AS HUGEINT) * 100 + n) // (2 * nullif(n, 0)) AS DOUBLE) / 100 AS avg_stars,
+       CAST(CAST((2 * CAST(total AS HUGEINT) * 100 + n) // (2 * nullif(n, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_stars,
        max_stars,
        CAST(round(CAST(CAST(sd AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS stddev_stars
 FROM (

@@ -39,8 +39,8 @@ UNION ALL
 SELECT 'yoy_language_growth' AS result_name, CAST((SELECT count(*) FROM (
 SELECT "year", "language", event_count, prev_year_count,
        sign(event_count - prev_year_count)
-         * CAST((2 * CAST(abs(event_count - prev_year_count) AS HUGEINT) * 100 * 100 + prev_year_count)
-                // (2 * prev_year_count) AS DOUBLE) / 100 AS growth_rate,
+         * CAST(CAST((2 * CAST(abs(event_count - prev_year_count) AS HUGEINT) * 100 * 100 + prev_year_count)
+                // (2 * prev_year_count) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS growth_rate,
        event_count - prev_year_count AS absolute_change
 FROM (
     SELECT "year", "language", event_count,
@@ -56,7 +56,7 @@ WHERE prev_year_count IS NOT NULL
 UNION ALL
 SELECT 'star_distribution' AS result_name, CAST((SELECT count(*) FROM (
 SELECT "language", repo_count,
-       CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n) // (2 * nullif(n, 0)) AS DOUBLE) / 100 AS avg_stars,
+       CAST(CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n) // (2 * nullif(n, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_stars,
        median_stars, max_stars, total_stars,
        CAST(round(CAST(CAST(sd AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS stddev_stars
 FROM (
@@ -91,10 +91,10 @@ UNION ALL
 SELECT 'ecosystem_health' AS result_name, CAST((SELECT count(*) FROM (
 WITH metrics AS (
 SELECT "language", total_repos, total_stars, total_forks,
-       CAST((2 * CAST(sum_topics AS HUGEINT) * 100 + n_topics) // (2 * nullif(n_topics, 0)) AS DOUBLE) / 100 AS avg_topics,
+       CAST(CAST((2 * CAST(sum_topics AS HUGEINT) * 100 + n_topics) // (2 * nullif(n_topics, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_topics,
        total_events,
-       CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n_stars) // (2 * nullif(n_stars, 0)) AS DOUBLE) / 100 AS avg_stars_per_repo,
-       CAST((2 * CAST(total_forks AS HUGEINT) * 100 + n_forks) // (2 * nullif(n_forks, 0)) AS DOUBLE) / 100 AS avg_forks_per_repo
+       CAST(CAST((2 * CAST(total_stars AS HUGEINT) * 100 + n_stars) // (2 * nullif(n_stars, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_stars_per_repo,
+       CAST(CAST((2 * CAST(total_forks AS HUGEINT) * 100 + n_forks) // (2 * nullif(n_forks, 0)) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS avg_forks_per_repo
 FROM (
     SELECT "language", count(*) AS total_repos,
            CAST(sum(max_stars) AS BIGINT) AS total_stars, CAST(sum(max_forks) AS BIGINT) AS total_forks,
@@ -165,8 +165,8 @@ SELECT
     raw_records,
     clean_records,
     raw_records - clean_records AS removed_records,
-    CAST((2 * CAST(raw_records - clean_records AS HUGEINT) * 100 * 10 + greatest(raw_records, 1))
-         // (2 * greatest(raw_records, 1)) AS DOUBLE) / 10 AS removed_pct
+    CAST(CAST((2 * CAST(raw_records - clean_records AS HUGEINT) * 100 * 10 + greatest(raw_records, 1))
+         // (2 * greatest(raw_records, 1)) AS DECIMAL(38, 0)) * 0.1 AS DOUBLE) AS removed_pct
 FROM (
     SELECT count(*) AS raw_records, count(*) FILTER (WHERE is_clean) AS clean_records
     FROM flat

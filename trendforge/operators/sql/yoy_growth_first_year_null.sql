@@ -1,8 +1,8 @@
 SELECT "year", "language", event_count, prev_year_count,
        CASE WHEN prev_year_count IS NOT NULL THEN
            sign(event_count - prev_year_count)
-             * CAST((2 * CAST(abs(event_count - prev_year_count) AS HUGEINT) * 100 * 100 + prev_year_count)
-                    // (2 * prev_year_count) AS DOUBLE) / 100
+             * CAST(CAST((2 * CAST(abs(event_count - prev_year_count) AS HUGEINT) * 100 * 100 + prev_year_count)
+                    // (2 * prev_year_count) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE)
        END AS growth_rate,
        event_count - prev_year_count AS absolute_change
 FROM (

@@ -1,7 +1,7 @@
 SELECT "year", topic, mention_count, prev_year_count,
        sign(mention_count - prev_year_count)
-         * CAST((2 * CAST(abs(mention_count - prev_year_count) AS HUGEINT) * 100 * 100 + prev_year_count)
-                // (2 * prev_year_count) AS DOUBLE) / 100 AS growth_rate,
+         * CAST(CAST((2 * CAST(abs(mention_count - prev_year_count) AS HUGEINT) * 100 * 100 + prev_year_count)
+                // (2 * prev_year_count) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE) AS growth_rate,
        mention_count - prev_year_count AS absolute_change
 FROM (
     SELECT "year", topic, mention_count,
