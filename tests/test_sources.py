@@ -156,3 +156,13 @@ def test_reads_an_indented_json_array_file(spark, scratch_dir):
         json.dump(rows, out, indent=2)
     back = read_result(spark, path, RESULT_SCHEMAS["language_popularity"], multiline=True).collect()
     assert sorted(tuple(r) for r in back) == [(2020, "C", None, 2), (2020, "Go", 5, 1)]
+
+
+def test_inferred_scan_still_flattens(spark, scratch_dir):
+    lines = [json.dumps(_event(i, "2021-03-0%dT10:00:00Z" % (i + 1))) for i in range(4)]
+    _write_archive(scratch_dir, "2024-06-01-5.json.gz", lines)
+    raw = read_events(spark, os.path.join(scratch_dir, "*.json.gz"), schema=None)
+    assert "corrupt_record" in raw.columns and "source_file" in raw.columns
+    clean = cl.clean_events(cl.flatten_events(raw))
+    assert clean.count() == 4
+    assert {r.event_year for r in clean.select("event_year").collect()} == {2021}
