@@ -113,3 +113,44 @@ def test_event_time_parsing_matches_a_plain_parser(spark):
         if expected is not None:
             year = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=expected)).year
             assert row.year == year, row.t
+
+
+def _python_interpolation(rows, first=2015, last=2026):
+    known_years = sorted({y for y, _, _ in rows})
+    weight = {(y, c): w for y, c, w in rows}
+    out = {}
+    for c in sorted({c for _, c, _ in rows}):
+        for y in range(first, last + 1):
+            below = [k for k in known_years if k <= y]
+            above = [k for k in known_years if k >= y]
+            if not below:
+                v = weight.get((above[0], c), 0.0)
+            elif not above:
+                v = weight.get((below[-1], c), 0.0)
+            else:
+                a, b = below[-1], above[0]
+                wa, wb = weight.get((a, c), 0.0), weight.get((b, c), 0.0)
+                v = wa if a == b else wa + (wb - wa) * (y - a) / (b - a)
+            out[(y, c)] = v
+    return out
+
+
+def test_interpolation_matches_a_plain_definition(spark):
+    from trendforge.operators.synth import interpolate_weights
+
+    rng = random.Random(5)
+    for _ in range(4):
+        years = sorted(rng.sample(range(2012, 2030), rng.randint(1, 5)))
+        rows = []
+        for c in ["a", "b", "c", "d"]:
+            for y in years:
+                if rng.random() < 0.7:
+                    rows.append((y, c, float(rng.randint(0, 20))))
+        if not rows:
+            continue
+        weights = spark.createDataFrame(rows, "year int, category string, weight double")
+        got = {(r.year, r.category): r.weight for r in interpolate_weights(weights).collect()}
+        expected = _python_interpolation(rows)
+        assert got.keys() == expected.keys()
+        for key, value in expected.items():
+            assert abs(got[key] - value) < 1e-12, (key, got[key], value)
