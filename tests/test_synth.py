@@ -146,3 +146,63 @@ def test_both_hashings_follow_weights(spark):
         drawn = sy.with_weighted_choice(_keys(spark), weights, "key", 11, "h", hashing=hashing)
         share = drawn.filter(F.col("category") == "b").count() / N
         assert abs(share - 0.75) < 4 * math.sqrt(0.75 * 0.25 / N) + 1 / N
+
+
+def _pools_by_key(spark, data_dir):
+    pools = {}
+    for r in read_table(spark, data_dir, "topic_pools").collect():
+        pools.setdefault((r.pool_kind, r.pool_key), set()).add(r.topic)
+    return pools
+
+
+def test_topics_draw_keeps_tags_in_their_pools(spark):
+    from trendforge.plans import jobs
+
+    data_dir = os.path.join(data_root(), "sf0.1")
+    drawn = jobs.topics_draw(spark, data_dir)
+    again = jobs.topics_draw(spark, data_dir).repartition(7)
+    rows = drawn.collect()
+    assert sorted(rows) == sorted(again.collect())
+    assert len(rows) == read_table(spark, data_dir, "account_repos").count()
+
+    pools = _pools_by_key(spark, data_dir)
+    generic = pools[("generic", None)]
+    for r in rows:
+        allowed = generic | pools.get(("language", r.language), set()) | pools.get(("year", str(r.year)), set())
+        assert len(r.topics) == len(set(r.topics)) <= 7
+        assert set(r.topics) <= allowed, (r.repo_id, r.topics)
+
+    # About 30% of repositories draw no tag at all.
+    n = len(rows)
+    empty = sum(1 for r in rows if not r.topics) / n
+    assert abs(empty - 0.30) <= 4 * math.sqrt(0.3 * 0.7 / n)
+
+    # Years follow the preset year weights.
+    years = {
+        int(w.category): w.weight
+        for w in read_table(spark, data_dir, "category_weights").filter("dimension = 'year'").collect()
+    }
+    total = sum(years.values())
+    counts = Counter(r.year for r in rows)
+    assert set(counts) <= set(years)
+    for year, w in years.items():
+        p = w / total
+        assert abs(counts[year] / n - p) <= 4 * math.sqrt(p * (1 - p) / n) + 1 / n
+
+
+def test_topics_draw_repeats_a_repeated_repository(spark):
+    from trendforge.plans import jobs
+
+    data_dir = os.path.join(data_root(), "odd")
+    drawn = jobs.topics_draw(spark, data_dir)
+    # Every repository listed twice: both copies must draw the tags of the single listing.
+    doubled = drawn.drop("topics").unionAll(drawn.drop("topics").repartition(3))
+    pools = read_table(spark, data_dir, "topic_pools")
+    redrawn = sy.with_topics(doubled, pools, "repo_id", "language", "year", seed=jobs.SEED)
+    once = {r.repo_id: list(r.topics) for r in drawn.collect()}
+    rows = redrawn.collect()
+    assert len(rows) == 2 * len(once)
+    for r in rows:
+        assert list(r.topics) == once[r.repo_id], r.repo_id
+    # Repositories without a usable language still draw tags (from the year and generic pools).
+    assert any(r.topics for r in rows if not r.language)

@@ -410,3 +410,26 @@ def repo_metrics_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     repos = read_table(spark, data_dir, "account_repos").select("repo_id", "owner_login")
     drawn = sy.with_repo_metrics(repos, read_table(spark, data_dir, "star_tiers"), "repo_id", seed=SEED)
     return drawn.select("repo_id", "owner_login", "stars", "forks", "size_kb", "open_issues")
+
+
+def topics_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded synthetic topic tags for every listed repository.
+
+    Each repository gets a year drawn from the preset year weights, then 0-7
+    tags from its own language's pool, that year's pool and the generic pool
+    (a language or year without a pool draws from the generic pool). Draws are
+    keyed by ``repo_id``, so a repository listed twice gets the same tags, and
+    the result does not depend on partitioning.
+    """
+    repos = read_table(spark, data_dir, "account_repos").select("repo_id", "owner_login", "language")
+    weights = read_table(spark, data_dir, "category_weights")
+    year_weights = (
+        weights.filter(F.col("dimension") == F.lit("year"))
+        .dropDuplicates(["dimension", "year", "category"])
+        .select("category", "weight")
+    )
+    dated = sy.with_weighted_choice(repos, year_weights, "repo_id", SEED, "repo_year", out="year")
+    dated = dated.withColumn("year", F.col("year").cast("int"))
+    pools = read_table(spark, data_dir, "topic_pools")
+    tagged = sy.with_topics(dated, pools, "repo_id", "language", "year", seed=SEED)
+    return tagged.select("repo_id", "owner_login", "language", "year", "topics")
