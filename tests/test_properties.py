@@ -11,6 +11,7 @@ import random
 import re
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendforge.functions.labels import compact_number
@@ -154,3 +155,48 @@ def test_interpolation_matches_a_plain_definition(spark):
         assert got.keys() == expected.keys()
         for key, value in expected.items():
             assert abs(got[key] - value) < 1e-12, (key, got[key], value)
+
+
+def test_exact_lower_median_matches_sorting(spark):
+    from trendforge.operators.shared import exact_lower_median
+
+    rng = random.Random(11)
+    extremes = [-(2**63), 2**63 - 1, -1, 0, 65535, 65536, -65536, 2**48, -(2**48) - 1]
+    rows = []
+    for g in ["hot", "a", "b", "c", None]:
+        size = 3000 if g == "hot" else rng.randint(1, 40)
+        for _ in range(size):
+            roll = rng.random()
+            if roll < 0.05:
+                v = None
+            elif roll < 0.25:
+                v = rng.choice(extremes)
+            elif roll < 0.5:
+                v = rng.randint(0, 5)
+            else:
+                v = rng.randint(-(2**62), 2**62)
+            rows.append((g, v))
+    rows.append(("only_nulls", None))
+    df = spark.createDataFrame(rows, "g string, v bigint").repartition(5)
+    got = {r.g: r.median for r in exact_lower_median(df, "g", "v").collect()}
+    expected = {}
+    for g in {g for g, _ in rows}:
+        values = sorted(v for h, v in rows if h == g and v is not None)
+        if values:
+            expected[g] = values[(len(values) + 1) // 2 - 1]
+    assert got == expected
+
+
+@pytest.mark.parametrize("values", [[0, 1, 2, 3, 4, 5, 70000], [7], [-3]])
+def test_exact_lower_median_with_shared_leading_digits(spark, values):
+    from trendforge.operators.shared import exact_lower_median
+
+    rng = random.Random(len(values))
+    rows = [(g, rng.choice(values)) for g in ["x", "y", "z"] for _ in range(rng.randint(1, 30))]
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    got = {r.g: r.median for r in exact_lower_median(df, "g", "v").collect()}
+    expected = {}
+    for g in {g for g, _ in rows}:
+        ordered = sorted(v for h, v in rows if h == g)
+        expected[g] = ordered[(len(ordered) + 1) // 2 - 1]
+    assert got == expected

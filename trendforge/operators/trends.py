@@ -15,7 +15,7 @@ from pyspark.sql import Window
 
 from trendforge.functions.rounding import round_half_up, round_ratio
 from trendforge.operators.cleaning import MAX_YEAR, MIN_YEAR, distinct_years, repo_rollup, yearly_counts
-from trendforge.operators.shared import dense_rank_cut, period_growth, top_k
+from trendforge.operators.shared import dense_rank_cut, exact_lower_median, period_growth, top_k
 
 
 def language_popularity(events: DataFrame, max_rank: int = 20) -> DataFrame:
@@ -103,10 +103,6 @@ def language_totals(events: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("event_count").desc(), F.col("language").asc())
 
 
-def _exact_lower_median(value: str) -> Column:
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value})").cast("bigint")
-
-
 def star_distribution(
     events: DataFrame,
     exact_median: bool = False,
@@ -118,24 +114,27 @@ def star_distribution(
     A repository's stars is its ``max_stars``. The median is a stored value:
     by default ``percentile_approx`` (a mergeable sketch, rank error within
     n/accuracy); ``exact_median=True`` takes the exact lower median, the value
-    at ascending position ceil(n/2). The deviation is the sample one (null
-    for fewer than two repositories).
+    at ascending position ceil(n/2), by a radix selection whose state per
+    language stays bounded (``exact_lower_median``). The deviation is the
+    sample one (null for fewer than two repositories).
     """
     repos = rollup if rollup is not None else repo_rollup(events)
     stars = F.col("max_stars")
-    median = (
-        _exact_lower_median("max_stars")
-        if exact_median
-        else F.percentile_approx(stars, 0.5, accuracy).cast("bigint")
-    )
-    stats = repos.groupBy("language").agg(
+    aggs = [
         F.count(F.lit(1)).alias("repo_count"),
         F.count(stars).alias("n"),
         F.sum(stars).alias("total_stars"),
-        median.alias("median_stars"),
         F.max(stars).alias("max_stars"),
         F.stddev_samp(stars).alias("sd"),
-    )
+    ]
+    if exact_median:
+        stats = repos.groupBy("language").agg(*aggs)
+        medians = exact_lower_median(repos, "language", "max_stars", out="median_stars")
+        medians = medians.withColumnRenamed("language", "__m_language")
+        stats = stats.join(medians, stats["language"].eqNullSafe(medians["__m_language"]), "left")
+    else:
+        median = F.percentile_approx(stars, 0.5, accuracy).cast("bigint").alias("median_stars")
+        stats = repos.groupBy("language").agg(*aggs, median)
     return stats.select(
         "language",
         "repo_count",
