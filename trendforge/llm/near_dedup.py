@@ -25,9 +25,9 @@ from trendforge.llm.text import mix, shingles
 #: Positions of a signature, trees of the forest, and the common prefix that makes
 #: documents comparable. Two documents with a likeness of 0.75 have no such prefix
 #: in any tree in one of 500,000 cases.
-SIGNATURE, TREES, PREFIX = 96, 24, 3
-#: A signature may agree on this much less than the sets do: four standard errors.
-MARGIN = 0.18
+SIGNATURE, TREES, PREFIX = 256, 24, 3
+#: A signature may agree on this much less than the sets do: almost four standard errors.
+MARGIN = 0.1
 _SEEDS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64))
 _STARTS = np.arange(TREES) * (SIGNATURE // TREES)
 
