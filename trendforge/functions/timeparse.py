@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: date, 'T' or one space, time, an optional
 # fraction of a second and an optional 'Z' or +HH:MM / -HH:MM offset.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -30,7 +30,9 @@ def parse_event_time(text: Column) -> Column:
 
 
 def _utc_day_number(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
+    micros = F.unix_micros(ts)
+    # A whole number of days divides exactly, also where a double can't hold every microsecond.
+    return ((micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))) / F.lit(_MICROS_PER_DAY)).cast("int")
 
 
 def utc_day(ts: Column) -> Column:

@@ -52,7 +52,8 @@ parsed AS (
 ),
 draws AS (
     SELECT login,
-           CAST(least(greatest(year(make_timestamp(epoch_us(ts))), 2015), 2026) AS INTEGER) AS "year",
+           CASE WHEN ts IS NOT NULL
+                THEN CAST(least(greatest(year(make_timestamp(epoch_us(ts))), 2015), 2026) AS INTEGER) END AS "year",
            CAST(CAST('0x' || substr(md5('42:language:' || login), 1, 8) AS BIGINT) AS DOUBLE) / 4294967296.0 AS u
     FROM parsed
 )

@@ -45,6 +45,11 @@ def top_repos_by_name(events: DataFrame, k: int = 100) -> DataFrame:
     return top_k(repos, [F.col("max_stars").desc_nulls_last(), F.col("repo_name").asc()], k)
 
 
+def _lower_letters(text: Column) -> Column:
+    """Lower case letter by letter: a final Greek sigma has no form of its own."""
+    return F.lower(F.translate(text, "\u03a3", "\u03c3"))
+
+
 def topic_mentions(events: DataFrame, lower: bool = True) -> DataFrame:
     """One row per topic mention: (event_year, topic).
 
@@ -56,7 +61,7 @@ def topic_mentions(events: DataFrame, lower: bool = True) -> DataFrame:
     mentions = events.select("event_year", F.explode("topics").alias("tag")).filter(
         tag.isNotNull() & (tag != F.lit(""))
     )
-    return mentions.select("event_year", (F.lower(tag) if lower else tag).alias("topic"))
+    return mentions.select("event_year", (_lower_letters(tag) if lower else tag).alias("topic"))
 
 
 def topic_trends(events: DataFrame, max_rank: int = 15) -> DataFrame:
@@ -287,6 +292,15 @@ def _top_users(stats: DataFrame, k: int | None) -> DataFrame:
     return top_k(stats, order, k)
 
 
+def _of_top_users(events: DataFrame, k: int | None) -> DataFrame:
+    """The events of the ``k`` most active accounts, so that only those are profiled."""
+    if k is None:
+        return events
+    totals = events.groupBy(F.col("actor_login").alias("username")).agg(F.count(F.lit(1)).alias("total_events"))
+    leaders = _top_users(totals, k).select("username")
+    return events.join(leaders, F.col("actor_login").eqNullSafe(F.col("username")), "left_semi")
+
+
 def user_activity(
     events: DataFrame, k: int = 5000, min_year: int = MIN_YEAR, max_year: int = MAX_YEAR
 ) -> DataFrame:
@@ -297,6 +311,7 @@ def user_activity(
     automation account holding a large share of the rows is spread over many
     tasks before the per-login counts are combined.
     """
+    events = _of_top_users(events, k)
     stats = events.groupBy(F.col("actor_login").alias("username")).agg(
         *_user_aggregates(min_year, max_year)
     )
@@ -315,6 +330,7 @@ def user_profiles(
     login alone, joined null-safely to the counts: inside the distinct
     counts' ``Expand`` every (login, value) group would carry the maps too.
     """
+    events = _of_top_users(events, k)
     login = F.col("actor_login").alias("username")
     stats = events.groupBy(login).agg(*_user_aggregates(min_year, max_year))
     modes = events.groupBy(login).agg(

@@ -9,6 +9,8 @@ writes before returning and keep them below the session's shared folder.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -355,34 +357,40 @@ def read_archive_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 # Pipelines that store tables
 
 
+def _run_dir(spark: SparkSession, job: str) -> str:
+    """A folder of its own for one run, so that results read lazily outlive the next run."""
+    return job_dir(spark, job, uuid4().hex)
+
+
 def trend_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch trend report; one row per stored result."""
-    base = job_dir(spark, "trend_report")
+    base = _run_dir(spark, "trend_report")
     return trr.run_trend_report(spark, _log(spark, data_dir), f"{base}/results", f"{base}/work")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the trend report, then rebuild and store the dashboard's report tables."""
-    base = job_dir(spark, "dashboard")
+    base = _run_dir(spark, "dashboard")
     trr.run_trend_report(spark, _log(spark, data_dir), f"{base}/results", f"{base}/work")
     return db.refresh_dashboard(spark, f"{base}/results", f"{base}/reports")
 
 
 def _store_popularity(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    path = job_dir(spark, folder, "language_popularity")
+    path = f"{folder}/language_popularity"
     write_table(tr.language_popularity(_clean(spark, data_dir)), path, fmt="json")
     return read_result(spark, path, RESULT_SCHEMAS["language_popularity"])
 
 
 def store_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store language popularity as JSON Lines and read it back."""
-    return _store_popularity(spark, data_dir, "stored")
+    return _store_popularity(spark, data_dir, _run_dir(spark, "stored"))
 
 
 def reload_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload a stored result, and a never-stored one as an empty table."""
-    stored = _store_popularity(spark, data_dir, "reloaded")
-    missing = read_result(spark, job_dir(spark, "reloaded", "never_written"), RESULT_SCHEMAS["language_popularity"])
+    folder = _run_dir(spark, "reloaded")
+    stored = _store_popularity(spark, data_dir, folder)
+    missing = read_result(spark, f"{folder}/never_written", RESULT_SCHEMAS["language_popularity"])
     return stored.unionByName(missing)
 
 
@@ -393,7 +401,9 @@ def synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
         base,
         key="event_id",
         actor="login",
-        weights=read_table(spark, data_dir, "category_weights"),
+        weights=read_table(spark, data_dir, "category_weights").unionByName(
+            sy.observed_weights(_log(spark, data_dir), {"license": "repo.license", "action": "payload.action"})
+        ),
         pools=read_table(spark, data_dir, "topic_pools"),
         tiers=read_table(spark, data_dir, "star_tiers"),
         seed=SEED,

@@ -106,23 +106,21 @@ def read_hourly_archive(
     return read_events(spark, paths, fmt="json")
 
 
-def archive_budget_report(taken: DataFrame, log: DataFrame, max_files: int = 100_000) -> DataFrame:
+def archive_budget_report(taken: DataFrame, log: DataFrame) -> DataFrame:
     """Per taken file: name, size, bytes before it, and its number of log lines.
 
-    The taken list is planned first. It is bounded by the number of landed
-    hours, so up to ``max_files`` names are handed to the log scan as an
-    ``IN`` filter, which reaches parquet as a pushed filter and skips row
-    groups of refused files; beyond that a broadcast-free semi-join selects
-    the lines instead. Each file's count is aggregated map-side before the
-    shuffle. Empty files count 0.
+    The taken list is planned first. Its smallest and largest name reach the
+    log scan as a pushed filter, which skips row groups outside that range, and
+    a semi-join keeps the lines of the taken files only. Each file's count is
+    aggregated map-side before the shuffle. Empty files count 0.
     """
-    names = taken.select("file_name").limit(max_files + 1).collect()
-    lines_of_taken = log.select("source_file")
-    if len(names) <= max_files:
-        lines_of_taken = lines_of_taken.filter(F.col("source_file").isin([r["file_name"] for r in names]))
-    else:
-        wanted = taken.select(F.col("file_name").alias("source_file"))
-        lines_of_taken = lines_of_taken.join(wanted, "source_file", "left_semi")
+    first, last = taken.agg(F.min("file_name"), F.max("file_name")).first()
+    wanted = taken.select(F.col("file_name").alias("source_file"))
+    lines_of_taken = (
+        log.select("source_file")
+        .filter(F.col("source_file").between(first, last))
+        .join(wanted, "source_file", "left_semi")
+    )
     lines = lines_of_taken.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
     joined = taken.join(lines, taken["file_name"] == lines["source_file"], "left")
     return joined.select(

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Names at the top of a folder that Spark writes a table to: its marks, the part
+# files with their checksums, and the folders of partition values.
+_WRITTEN_BY_SPARK = re.compile(r"_SUCCESS|_temporary|\._SUCCESS\.crc|\.?part-\d{5}-.*|\.spark-staging-.*|[^=/]+=[^/]*")
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "json", partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing a result a previous run stored there.
 
     JSON Lines keep null fields as explicit nulls (``ignoreNullFields=false``)
     so that every stored object has every column. The write is distributed:
     each task writes its own part file and no row passes through the driver.
-    Only a finished Spark output folder (one holding ``_SUCCESS``) or an
-    empty folder is replaced; any other existing path is refused, so a
-    mistyped path never wipes unrelated files.
+    Only a folder that holds nothing but what such a write leaves, finished or
+    interrupted, is replaced; any other existing path is refused, so a mistyped
+    path never wipes unrelated files.
     """
     _check_replaceable(df.sparkSession, path)
     writer = df.write.mode("overwrite")
@@ -37,9 +44,13 @@ def _check_replaceable(spark: SparkSession, path: str) -> None:
         return
     if fs.isFile(target):
         raise ValueError(f"refusing to replace the file {path}: results are written as folders")
-    children = fs.listStatus(target)
-    if len(children) and not fs.exists(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")):
-        raise ValueError(f"refusing to replace {path}: it is not a stored result")
+    foreign = [
+        name
+        for name in (child.getPath().getName() for child in fs.listStatus(target))
+        if not _WRITTEN_BY_SPARK.fullmatch(name)
+    ]
+    if foreign:
+        raise ValueError(f"refusing to replace {path}: it is not a stored result, it holds {foreign[0]}")
 
 
 def read_result(
