@@ -69,7 +69,7 @@ def with_next(docs: DataFrame, id_column: str, columns: list[str], rows_per_rang
     """Add ``next_<column>``: values of the row with the next larger id, the first row's for the last.
 
     Ids are cut into ranges of about ``rows_per_range`` rows that are ordered in
-    parallel; only the last row of a range looks its follower up by id.
+    parallel; only the last row of a range takes its follower from another one.
     """
     bounds = docs.agg(F.min(id_column), F.max(id_column), F.count("*")).first()
     low, high, rows = (value or 0 for value in bounds)
@@ -77,18 +77,16 @@ def with_next(docs: DataFrame, id_column: str, columns: list[str], rows_per_rang
     ranged = docs.withColumn("_range", F.floor((F.col(id_column) - low) / width))
     row = F.struct(*columns)
     inside = Window.partitionBy("_range").orderBy(id_column, *columns)
-    ordered = ranged.withColumn("_next", F.lead(row).over(inside))
-
-    # One row per range: where the next one begins. After the last range comes the first.
-    firsts = ranged.groupBy("_range").agg(F.min(id_column).alias("_first"))
-    following = F.lead("_first").over(Window.orderBy("_range"))
-    seams = firsts.select("_range", F.coalesce(following, F.lit(low)).alias("_first"))
-    heads = (
-        docs.join(seams.select(F.col("_first").alias(id_column)), id_column, "left_semi")
-        .groupBy(F.col(id_column).alias("_first"))
-        .agg(F.min(row).alias("_head"))
+    ordered = ranged.select(
+        "*", F.lead(row).over(inside).alias("_next"), F.row_number().over(inside).alias("_at")
+    )
+    # The last row of a range is followed by the head of the next one; after the last comes the first.
+    following = F.coalesce(F.lead("_range").over(Window.orderBy("_range")), F.lit(0))
+    seams = ranged.select("_range").distinct().select(F.col("_range").alias("_before"), following.alias("_range"))
+    heads = ordered.where("_at = 1").select("_range", row.alias("_head")).join(seams, "_range")
+    looked_up = ordered.join(
+        heads.select(F.col("_before").alias("_range"), "_head"), "_range", "left"
     )
-    looked_up = ordered.join(seams.join(heads, "_first").select("_range", "_head"), "_range", "left")
     follower = F.coalesce("_next", "_head")
     return looked_up.select(
         *docs.columns, *(follower[column].alias(f"next_{column}") for column in columns)
