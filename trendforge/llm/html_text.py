@@ -3,8 +3,8 @@
 Markup is stripped to lines, one per block element. The text lengths of every
 few neighbouring lines are added up; where that sum rises from nothing a
 stretch of text surges, where it falls back to nothing it dives. Stretches that
-become dense enough are the main text. Page furniture counts as empty lines,
-so it ends a stretch and never adds to one.
+become dense enough are the main text. Page furniture never adds to a stretch;
+outside an article it counts as empty lines and so ends one.
 """
 
 from __future__ import annotations
@@ -69,7 +69,8 @@ class _Lines(HTMLParser):
             return
         if self._is_furniture(tag, attrs):
             self.end_line()
-            self.lines += [("", 0, False)] * self._gap
+            # Furniture ends a stretch, but not where the page itself marks the main text.
+            self.lines += [("", 0, False)] * (0 if self._main else self._gap)
             self._skipped, self._depth = tag, 1
         self._in_link |= tag == "a"
         self._main += tag in MAIN
@@ -114,23 +115,23 @@ def main_text(html: str | None, window: int = 3, dense: int = 80) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if any(main for _, _, main in lines):
-        lines = [line if line[2] else ("", 0, False) for line in lines]
-    # A line that is mostly links is a menu without markup to say so.
-    lengths = [len(text) if 2 * linked <= len(text) else 0 for text, linked, _ in lines]
-    sums = np.convolve(lengths, np.ones(window, int))[: len(lines)] if lines else np.zeros(0, int)
+    marked = any(main for _, _, main in lines)
+    if marked:
+        lines = [line for line in lines if line[2]]
+    # Without such marks, a line that is mostly links is taken for a menu.
+    lengths = np.array([len(text) if marked or 2 * linked <= len(text) else 0 for text, linked, _ in lines])
+    sums = np.convolve(lengths, np.ones(window, int))[: len(lines)] if lines else lengths
     if not sums.any():
         return ""
     filled = np.concatenate([[False], sums > 0, [False]])
     surges, dives = np.flatnonzero(filled[1:] & ~filled[:-1]), np.flatnonzero(~filled[1:] & filled[:-1])
     enough = min(dense, sums.max())
-    kept = [
-        text
-        for surge, dive in zip(surges, dives)
-        if sums[surge:dive].max() >= enough
-        for text, _, _ in lines[surge:dive]
-        if text
-    ]
+    kept: list[str] = []
+    for surge, dive in zip(surges, dives):
+        if sums[surge:dive].max() >= enough:
+            # Sums reach back over earlier lines, so they dive a little after the text ends.
+            end = surge + np.flatnonzero(lengths[surge:dive])[-1] + 1
+            kept += [text for text, _, _ in lines[surge:end] if text]
     return " ".join(kept)
 
 
