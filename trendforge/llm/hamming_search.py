@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from trendforge.llm.tables import keep
 
 CODE_BITS = 64
+#: Queries whose lookups are made together; bounds a task's memory.
+_QUERIES_AT_ONCE = 64
 
 
 def sign_codes(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -66,11 +68,19 @@ def _probes(radius: int, parts: list[tuple[int, int]]):
             for _, width in parts
         }
         for batch in batches:
-            for query, bound in zip(batch["query"], batch["bound"]):
+            for at in range(0, len(batch), _QUERIES_AT_ONCE):
+                queries = batch["query"].to_numpy()[at : at + _QUERIES_AT_ONCE]
+                bounds = batch["bound"].to_numpy()[at : at + _QUERIES_AT_ONCE]
                 for segment, (shift, width) in enumerate(parts):
-                    value = (query >> shift) & ((1 << width) - 1)
+                    values = ((queries >> shift) & ((1 << width) - 1))[:, None] ^ flips[width]
+                    times = len(flips[width])
                     yield pd.DataFrame(
-                        {"query": query, "bound": bound, "segment": segment, "value": value ^ flips[width]}
+                        {
+                            "query": queries.repeat(times),
+                            "bound": bounds.repeat(times),
+                            "segment": segment,
+                            "value": values.ravel(),
+                        }
                     )
 
     return per_batch
@@ -103,13 +113,17 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     active = queries.select(F.col("code").alias("query"), F.lit(CODE_BITS).alias("bound")).distinct()
     best, finished = None, []
+    cores = codes.sparkSession.sparkContext.defaultParallelism
     for radius in range(max(width for _, width in parts) + 1):
-        probes = active.mapInPandas(
+        # Few bytes of queries make many lookups, so they are spread over all cores first.
+        probes = active.repartition(cores, "query").mapInPandas(
             _probes(radius, parts), "query long, bound int, segment int, value long"
         )
         difference = F.col("query").bitwiseXOR(F.col("found"))
         seen = (
-            probes.join(index, ["segment", "value"])
+            # Spark takes the lookups for as small as their queries and would broadcast them.
+            probes.hint("merge")
+            .join(index, ["segment", "value"])
             .where(F.bit_count(difference) <= F.col("bound"))
             .where(_first_seen(difference, radius, parts) == F.col("segment"))
             .select("query", "found", "first", F.bit_count(difference).alias("distance"))
