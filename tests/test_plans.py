@@ -111,6 +111,13 @@ def test_activity_index_needs_one_distinct_aggregate(spark, sf0001):
     assert "Expand" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["report_overview", "language_timeline", "latest_year_languages", "language_share_of_slice"]
+)
+def test_report_tables_scan_the_log_once(spark, sf0001, name):
+    assert _plan(getattr(jobs, name)(spark, sf0001)).count("FileScan parquet") == 1
+
+
 def test_analyses_agree_with_each_other(spark, sf001):
     flat = cl.flatten_events(read_events(spark, os.path.join(sf001, "activity_log.parquet"), fmt="parquet"))
     clean = cl.clean_events(flat)

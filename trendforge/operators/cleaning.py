@@ -87,6 +87,24 @@ def clean_events(events: DataFrame, min_year: int = MIN_YEAR, max_year: int = MA
     return events.filter(is_clean(min_year, max_year))
 
 
+def rejected_lines(raw: DataFrame, min_year: int = MIN_YEAR, max_year: int = MAX_YEAR) -> DataFrame:
+    """The raw log lines that cleaning removes, each with every reason for it.
+
+    A line that did not parse has the one reason ``unparsed``. Others lack a
+    ``language``, a ``repo_name`` or a valid ``created_at``, or lie in a
+    ``year`` out of range.
+    """
+    lines = flatten_events(raw, extra={"created_at_text": "created_at", "corrupt_record": "corrupt_record"})
+    missing = [F.when(F.col(name).isNull(), F.lit(name)) for name in ("language", "repo_name", "created_at")]
+    out_of_range = F.when(~F.col("event_year").between(min_year, max_year), F.lit("year"))
+    reasons = F.when(F.col("corrupt_record").isNotNull(), F.array(F.lit("unparsed"))).otherwise(
+        F.array_compact(F.array(*missing, out_of_range))
+    )
+    return lines.filter(~is_clean(min_year, max_year)).select(
+        "source_file", "event_id", "created_at_text", "corrupt_record", reasons.alias("reasons")
+    )
+
+
 def cleaning_audit(events: DataFrame, min_year: int = MIN_YEAR, max_year: int = MAX_YEAR) -> DataFrame:
     """One row of raw, clean and removed counts over flat (uncleaned) events.
 

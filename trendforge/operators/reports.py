@@ -13,7 +13,7 @@ from pyspark.sql import Window
 
 from trendforge.functions.labels import compact_number
 from trendforge.functions.rounding import round_half_up, round_ratio
-from trendforge.operators.shared import top_k, with_position
+from trendforge.operators.shared import top_k, top_n_per_group, with_position
 
 
 def overview(popularity: DataFrame, audit: DataFrame) -> DataFrame:
@@ -28,33 +28,41 @@ def overview(popularity: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
-def _leading_languages(popularity: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` distinct languages in (year, rank, language) order, with positions.
-
-    A language's place is that of its first row, its earliest (year, rank).
-    """
-    first = popularity.groupBy("language").agg(F.min(F.struct("year", "rank")).alias("first"))
-    order = [F.col("first.year"), F.col("first.rank"), F.col("language")]
-    return with_position(top_k(first, order, n), order).select("language", "position")
+def overview_of_counts(counts: DataFrame, max_rank: int = 20) -> DataFrame:
+    """``overview`` straight from the clean events per (year, language), in one pass over them."""
+    rank = F.dense_rank().over(Window.partitionBy("year").orderBy(F.col("event_count").desc()))
+    ranked = F.col("rank") <= F.lit(max_rank)
+    return counts.withColumn("rank", rank).agg(
+        F.coalesce(F.sum("event_count"), F.lit(0)).cast("bigint").alias("events_processed"),
+        F.count_distinct(F.when(ranked, F.col("language"))).alias("languages"),
+        F.count_distinct(F.when(ranked, F.col("year"))).alias("years"),
+    )
 
 
 def language_timeline(popularity: DataFrame, n: int = 10, wide: bool = False) -> DataFrame:
     """Event counts of ``n`` leading languages on a full language-by-year grid, gaps as 0.
 
     The languages are the first ``n`` in popularity order, mostly the earliest
-    year's leaders. The years are every year of ``popularity``. ``wide=True``
-    pivots to one bigint column per year, named by the year.
+    year's leaders: a language's place is that of its earliest (year, rank).
+    The years are every year of ``popularity``. ``wide=True`` pivots to one
+    bigint column per year, named by the year.
     """
-    leaders = _leading_languages(popularity, n)
-    years = popularity.agg(F.array_sort(F.collect_set("year")).alias("years"))
-    grid = leaders.crossJoin(F.broadcast(years)).select(
-        "language", "position", F.explode("years").alias("year")
+    years = F.array_sort(F.collect_set("year").over(Window.partitionBy()))
+    languages = (
+        popularity.withColumn("years", years)
+        .groupBy("language")
+        .agg(
+            F.min(F.struct("year", "rank")).alias("first"),
+            F.first("years").alias("years"),
+            F.map_from_entries(F.collect_list(F.struct("year", "event_count"))).alias("counts"),
+        )
     )
-    counts = popularity.select("language", "year", "event_count")
-    filled = grid.join(counts, ["language", "year"], "left").select(
+    order = [F.col("first.year"), F.col("first.rank"), F.col("language")]
+    leaders = with_position(top_k(languages, order, n), order)
+    filled = leaders.select("language", F.explode("years").alias("year"), "counts", "position").select(
         "language",
         "year",
-        F.coalesce(F.col("event_count"), F.lit(0).cast("bigint")).alias("event_count"),
+        F.coalesce(F.try_element_at("counts", F.col("year")), F.lit(0).cast("bigint")).alias("event_count"),
         "position",
     )
     if not wide:
@@ -78,19 +86,15 @@ def year_slice(
     (the last full year, for growth); else the latest year present. Exactly
     ``n`` rows when the year has that many, even inside a tie.
     """
-    if year is not None:
-        chosen = result.filter(F.col("year") == F.lit(year))
-    else:
-        latest = result.agg(F.max("year").alias("__latest"), F.max(F.col("year") == F.lit(prefer)).alias("__has"))
-        pick = (
-            F.when(F.col("__has"), F.lit(prefer)).otherwise(F.col("__latest"))
-            if prefer is not None
-            else F.col("__latest")
-        )
-        target = latest.select(pick.alias("year"))
-        chosen = result.join(F.broadcast(target), "year", "left_semi")
     order = [F.col(metric).desc_nulls_last(), F.col(key).asc()]
-    return top_k(chosen, order, n)
+    if year is not None:
+        return top_k(result.filter(F.col("year") == F.lit(year)), order, n)
+    # At most ``n`` rows of each year reach the window that picks the year.
+    leading = top_n_per_group(result.filter(F.col("year").isNotNull()), ["year"], order, n, "__position")
+    everything = Window.partitionBy()
+    preferred = F.max(F.when(F.col("year") == F.lit(prefer), F.col("year"))).over(everything)
+    picked = leading.withColumn("__picked", F.coalesce(preferred, F.max("year").over(everything)))
+    return top_k(picked.filter(F.col("year") == F.col("__picked")).select(*result.columns), order, n)
 
 
 def share_of_slice(slice_df: DataFrame, metric: str, share: str = "share") -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -75,83 +74,19 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return df
 
 
-# Bit offsets of the four 16-bit digits of a bigint, most significant first.
-SHIFTS = (48, 32, 16, 0)
-
-
 def exact_lower_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
-    """Exact lower median of an integer ``value`` per ``group``: the value at ascending position ceil(n/2).
-
-    A radix selection over the four 16-bit digits of the bigint value, most
-    significant first; leading digits shared by every group's minimum and
-    maximum are taken without a pass. Each pass counts the rows still matching the chosen
-    prefix per (group, digit), and a running sum over those counts picks the
-    digit that holds the target position. A window therefore sees at most
-    65,536 digit counts of one group, however many rows or distinct values the
-    group has, and map-side partial counts keep a hot group's shuffle small.
-    Null values are ignored; a group without values gets no row.
-
-    The (group, value) pairs are persisted for the passes and released at the
-    end; each pass's state (one row per group) is materialised before the
-    next, and broadcast after one size check, else joined by shuffle. The
-    returned table is that small persisted state.
+    """Exact lower median of ``value`` per ``group``: the value at ascending position ceil(n/2).
+
+    Equal values are counted before the shuffle, so the running sum that finds
+    the position passes over a group's distinct values, not its rows. Null
+    values are ignored; a group without values gets no row.
     """
-    rows = df.select(F.col(group).alias("__g"), F.col(value).cast("bigint").alias("__v")).filter(
-        F.col("__v").isNotNull()
-    )
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    states: list[DataFrame] = []
-    try:
-        state = rows.groupBy("__g").agg(
-            ((F.count(F.lit(1)) + 1) / 2).cast("bigint").alias("__rank"),
-            F.min("__v").alias("__lo"),
-            F.max("__v").alias("__hi"),
-        )
-        state = state.persist(StorageLevel.MEMORY_AND_DISK)
-        states.append(state)
-        small = state.count() <= BROADCAST_ROW_LIMIT
-        # A digit on which every group's minimum and maximum agree is known
-        # without a pass; such digits are always the leading ones.
-        lo, hi = F.col("__lo"), F.col("__hi")
-        spread = state.agg(
-            *[F.max((F.shiftright(lo, k) != F.shiftright(hi, k)).cast("int")).alias(f"d{k}") for k in SHIFTS]
-        ).first()
-        passes = [k for k in SHIFTS if spread[f"d{k}"]]
-        if not passes:
-            return state.select(F.col("__g").alias(group), lo.alias(out))
-        known = F.lit(None).cast("bigint") if passes[0] == 48 else F.shiftright(lo, passes[0] + 16)
-        state = state.withColumn("__prefix", known)
-        by_digit = Window.partitionBy("__g").orderBy("__digit").rowsBetween(Window.unboundedPreceding, 0)
-        v = F.col("__v")
-        for shift in passes:
-            side = state.withColumnRenamed("__g", "__sg")
-            side = F.broadcast(side) if small else side
-            matched = rows.join(side, rows["__g"].eqNullSafe(side["__sg"])).drop("__sg")
-            if shift < 48:
-                matched = matched.filter(F.shiftright(v, shift + 16) == F.col("__prefix"))
-            # The top digit keeps its sign so that digit order is value order.
-            digit = F.shiftright(v, 48) if shift == 48 else F.shiftright(v, shift).bitwiseAND(F.lit(0xFFFF))
-            counts = matched.groupBy("__g", "__rank", "__prefix", digit.alias("__digit")).agg(
-                F.count(F.lit(1)).alias("__c")
-            )
-            counts = counts.withColumn("__below", F.sum("__c").over(by_digit) - F.col("__c"))
-            holds = (F.col("__below") < F.col("__rank")) & (F.col("__below") + F.col("__c") >= F.col("__rank"))
-            prefix = (
-                F.col("__digit")
-                if shift == 48
-                else F.shiftleft(F.col("__prefix"), 16).bitwiseOR(F.col("__digit"))
-            )
-            state = counts.filter(holds).select(
-                "__g", (F.col("__rank") - F.col("__below")).alias("__rank"), prefix.alias("__prefix")
-            )
-            state = state.persist(StorageLevel.MEMORY_AND_DISK)
-            state.count()
-            states.append(state)
-    finally:
-        for earlier in states[:-1]:
-            earlier.unpersist()
-        rows.unpersist()
-    return state.select(F.col("__g").alias(group), F.col("__prefix").alias(out))
+    counts = df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("__n"))
+    in_group = Window.partitionBy(group)
+    so_far = F.sum("__n").over(in_group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.select(group, value, so_far.alias("__so_far"), F.sum("__n").over(in_group).alias("__total"))
+    reached = placed.filter(2 * F.col("__so_far") >= F.col("__total"))
+    return reached.groupBy(group).agg(F.min(value).alias(out))
 
 
 def period_growth(

@@ -20,7 +20,9 @@ flat_events AS (
                 END AS TIMESTAMPTZ)
         END AS created_at,
         source_file,
-        repo.open_issues AS open_issues
+        repo.open_issues AS open_issues,
+        activity_log.created_at AS created_at_text,
+        corrupt_record
     FROM activity_log
 ),
 flat_with_year AS (

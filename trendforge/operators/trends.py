@@ -15,7 +15,13 @@ from pyspark.sql import Window
 
 from trendforge.functions.rounding import round_half_up, round_ratio
 from trendforge.operators.cleaning import MAX_YEAR, MIN_YEAR, distinct_years, repo_rollup, yearly_counts
-from trendforge.operators.shared import dense_rank_cut, exact_lower_median, period_growth, top_k
+from trendforge.operators.shared import (
+    dense_rank_cut,
+    exact_lower_median,
+    period_growth,
+    top_k,
+    top_n_per_group,
+)
 
 
 def language_popularity(events: DataFrame, max_rank: int = 20) -> DataFrame:
@@ -119,8 +125,8 @@ def star_distribution(
     A repository's stars is its ``max_stars``. The median is a stored value:
     by default ``percentile_approx`` (a mergeable sketch, rank error within
     n/accuracy); ``exact_median=True`` takes the exact lower median, the value
-    at ascending position ceil(n/2), by a radix selection whose state per
-    language stays bounded (``exact_lower_median``). The deviation is the
+    at ascending position ceil(n/2), from the counts of each star value
+    (``exact_lower_median``). The deviation is the
     sample one (null for fewer than two repositories).
     """
     repos = rollup if rollup is not None else repo_rollup(events)
@@ -392,3 +398,116 @@ def language_share_trend(events: DataFrame, key: str = "language") -> DataFrame:
         "prev_share",
         (F.col("share") - F.col("prev_share")).alias("share_change"),
     )
+
+
+def language_forecast(events: DataFrame, years_ahead: int = 5) -> DataFrame:
+    """Each language's share of activity in the next years, on a straight line through its past shares.
+
+    The line is the least-squares fit over every observed year, a year without
+    the language counting as share 0. Shares are used because a partial last
+    year would read as a decline in counts. Predictions stay within 0 and 1.
+    """
+    counts = yearly_counts(events, "language")
+    share = F.col("event_count") / F.sum("event_count").over(Window.partitionBy("year"))
+    # Every observed year; the window runs over one row per year and language.
+    years = F.collect_set("year").over(Window.partitionBy())
+    shares = counts.select("language", "year", share.alias("share"), years.alias("years"))
+    # Years are counted from the last one, which keeps the sums small and exact.
+    age = F.col("year") - F.array_max("years")
+    lines = shares.groupBy("language").agg(
+        F.first("years").alias("years"),
+        F.sum("share").alias("shares"),
+        F.sum(F.col("share") * age).alias("aged_shares"),
+        F.coalesce(F.max(F.when(age == 0, F.col("share"))), F.lit(0.0)).alias("last_share"),
+    )
+    n = F.size("years")
+    last = F.array_max("years")
+
+    def total(of) -> Column:
+        return F.aggregate("years", F.lit(0.0), lambda so_far, year: so_far + of(year - last))
+
+    mean_age = total(lambda x: x) / n
+    spread = total(lambda x: x * x) - n * mean_age * mean_age
+    slope = F.when(n > 1, F.try_divide(F.col("aged_shares") - mean_age * F.col("shares"), spread)).otherwise(0.0)
+    fitted = lines.select(
+        "language",
+        "last_share",
+        last.alias("last"),
+        slope.alias("slope"),
+        (F.col("shares") / n - slope * mean_age).alias("at_last"),
+        F.explode(F.sequence(F.lit(1), F.lit(years_ahead))).alias("ahead"),
+    )
+    predicted = F.col("at_last") + F.col("slope") * F.col("ahead")
+    return fitted.select(
+        "language",
+        (F.col("last") + F.col("ahead")).alias("year"),
+        "last_share",
+        F.greatest(F.lit(0.0), F.least(F.lit(1.0), predicted)).alias("predicted_share"),
+    )
+
+
+def language_migration(events: DataFrame) -> DataFrame:
+    """How many accounts moved between main languages from one active year to the next.
+
+    An account's main language of a year has most of its events, ties going to
+    the smallest name. Accounts that keep their language are counted as well.
+    """
+    counts = (
+        events.filter(F.col("actor_login").isNotNull())
+        .groupBy("actor_login", F.col("event_year").alias("year"), "language")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    main = counts.groupBy("actor_login", "year").agg(F.min(F.struct(-F.col("n"), "language")).alias("most"))
+    before = F.lag("most.language").over(Window.partitionBy("actor_login").orderBy("year"))
+    moves = main.select("year", before.alias("from_language"), F.col("most.language").alias("to_language"))
+    return (
+        moves.filter(F.col("from_language").isNotNull())
+        .groupBy("year", "from_language", "to_language")
+        .agg(F.count(F.lit(1)).alias("developers"))
+    )
+
+
+def trending_repos(events: DataFrame, k: int = 100) -> DataFrame:
+    """Per year, the ``k`` repositories that gained most stars since the last year they were seen in."""
+    yearly = (
+        events.filter(F.col("stars").isNotNull())
+        .groupBy(F.col("event_year").alias("year"), "repo_name")
+        .agg(F.max("stars").alias("stars"))
+    )
+    before = F.lag("stars").over(Window.partitionBy("repo_name").orderBy("year"))
+    gains = (
+        yearly.withColumn("prev_stars", before)
+        .filter(F.col("prev_stars").isNotNull())
+        .withColumn("stars_gained", F.col("stars") - F.col("prev_stars"))
+    )
+    top = top_n_per_group(gains, ["year"], [F.col("stars_gained").desc(), F.col("repo_name").asc()], k)
+    return top.select("year", "position", "repo_name", "stars", "prev_stars", "stars_gained")
+
+
+def related_topics(events: DataFrame) -> DataFrame:
+    """Pairs of topics that repositories carry together, and how alike their repositories are.
+
+    A repository carries every lower-cased tag of any of its events.
+    ``similarity`` is the repositories with both over those with either.
+    """
+    tag = F.col("tag")
+    tags = (
+        events.select("repo_name", F.explode("topics").alias("tag"))
+        .filter(tag.isNotNull() & (tag != F.lit("")))
+        .select("repo_name", _lower_letters(tag).alias("topic"))
+        .distinct()
+    )
+    sizes = tags.groupBy("topic").agg(F.count(F.lit(1)).alias("size"))
+    first = tags.withColumnRenamed("topic", "topic_a")
+    second = tags.withColumnRenamed("topic", "topic_b")
+    pairs = (
+        first.join(second, "repo_name")
+        .filter(F.col("topic_a") < F.col("topic_b"))
+        .groupBy("topic_a", "topic_b")
+        .agg(F.count(F.lit(1)).alias("repos"))
+    )
+    sized = pairs.join(sizes.select(F.col("topic").alias("topic_a"), F.col("size").alias("size_a")), "topic_a").join(
+        sizes.select(F.col("topic").alias("topic_b"), F.col("size").alias("size_b")), "topic_b"
+    )
+    either = F.col("size_a") + F.col("size_b") - F.col("repos")
+    return sized.select("topic_a", "topic_b", "repos", (F.col("repos") / either).alias("similarity"))

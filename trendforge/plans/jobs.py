@@ -172,6 +172,26 @@ def weighted_repo_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.weighted_repo_score(cl.clean_events(flat))
 
 
+def language_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's predicted share of activity in the next five years."""
+    return tr.language_forecast(_clean(spark, data_dir))
+
+
+def language_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that moved between main languages from one active year to the next."""
+    return tr.language_migration(_clean(spark, data_dir))
+
+
+def trending_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's hundred repositories that gained the most stars."""
+    return tr.trending_repos(_clean(spark, data_dir))
+
+
+def related_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of topics that repositories carry together, with their similarity."""
+    return tr.related_topics(_clean(spark, data_dir))
+
+
 # Account portfolios
 
 
@@ -233,8 +253,7 @@ def account_profiles_for_logins(spark: SparkSession, data_dir: str) -> DataFrame
 
 def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events processed, languages tracked and years covered."""
-    flat = _flat(spark, data_dir)
-    return rp.overview(tr.language_popularity(cl.clean_events(flat)), cl.cleaning_audit(flat))
+    return rp.overview_of_counts(yearly_language_counts(spark, data_dir))
 
 
 def language_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,6 +405,14 @@ def store_result(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_popularity(spark, data_dir, _run_dir(spark, "stored"))
 
 
+def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log lines that cleaning removes, with the reasons, and read them back."""
+    rejected = cl.rejected_lines(_log(spark, data_dir))
+    path = f"{_run_dir(spark, 'quarantine')}/rejected_lines"
+    write_table(rejected, path, fmt="parquet")
+    return read_result(spark, path, rejected.schema, fmt="parquet")
+
+
 def reload_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload a stored result, and a never-stored one as an empty table."""
     folder = _run_dir(spark, "reloaded")
