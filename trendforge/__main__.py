@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--landing", required=True, help="folder the hourly archives land in")
     land.add_argument("--table", required=True, help="event table (parquet, by event_year)")
     land.add_argument("--checkpoint", required=True, help="streaming checkpoint folder")
-    land.add_argument("--files-per-trigger", type=int, default=1)
+    land.add_argument("--files-per-trigger", type=int, default=ingest.FILES_PER_TRIGGER)
     return parser
 
 

@@ -2,7 +2,8 @@
 
 The file source picks up each newly landed archive (a gzip JSON file, or a
 folder of parts named like one) in modification-time order, i.e. arrival
-order, ``files_per_trigger`` at a time. Its checkpoint records which files
+order, ``files_per_trigger`` at a time. A gzip file is read by one task, so a
+batch takes many files to keep a cluster busy. The source's checkpoint records which files
 were taken, so a rerun takes nothing twice and a restart after a stop
 resumes where it left off. Each job runs with ``availableNow``: it drains
 what has landed and stops, which suits a scheduler that starts it hourly.
@@ -20,10 +21,12 @@ from trendforge.schema import FLAT_EVENT_SCHEMA, RAW_EVENT_SCHEMA, RESULT_SCHEMA
 from trendforge.sources.events import archive_name
 from trendforge.sources.results import read_result, write_table
 
+#: Most archives that one micro-batch takes.
+FILES_PER_TRIGGER = 1000
 _LANDED_SCHEMA = T.StructType(RAW_EVENT_SCHEMA.fields + [T.StructField("corrupt_record", T.StringType())])
 
 
-def landed_events(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def landed_events(spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A stream of raw events from the archives landing in ``landing_dir``.
 
     Read with the declared schema in ``PERMISSIVE`` mode: a line that does
@@ -45,7 +48,7 @@ def ingest_landed_files(
     landing_dir: str,
     table_path: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Append each landed file's flattened, clean events to a table, exactly once.
 
@@ -82,7 +85,7 @@ def running_cleaning_audit(
     landing_dir: str,
     table_path: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Keep the cleaning audit current as files land; return the stored audit.
 
@@ -113,7 +116,7 @@ def running_language_popularity(
     table_path: str,
     checkpoint: str,
     max_rank: int = 20,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Maintain yearly language ranks as files land; return the stored ranking.
 
