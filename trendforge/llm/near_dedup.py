@@ -26,6 +26,8 @@ from trendforge.llm.text import mix, shingles
 #: documents comparable. Two documents with a likeness of 0.75 have no such prefix
 #: in any tree in one of 500,000 cases.
 SIGNATURE, TREES, PREFIX = 256, 24, 3
+#: Trees of the first walk. A large group is found in any of them, so few spare many pairs.
+FIRST_TREES = 3
 #: A signature may agree on this much less than the sets do: almost four standard errors.
 MARGIN = 0.1
 _SEEDS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64))
@@ -75,7 +77,7 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _crowded(firsts: DataFrame) -> DataFrame:
-    """Entries of the forest that share a region: ``region, position, doc_id, n_shingles``.
+    """Entries of the forest that share a region: ``tree, region, position, doc_id, n_shingles``.
 
     ``position`` is the signature in the order of the entry's tree, so sorting by
     it puts the longest common prefixes side by side.
@@ -88,7 +90,7 @@ def _crowded(firsts: DataFrame) -> DataFrame:
         F.substring("signature", start, F.lit(SIGNATURE)), F.substring("signature", F.lit(1), start - 1)
     )
     return near.join(firsts.select("doc_id", "n_shingles", "signature"), "doc_id").select(
-        "region", rotated.alias("position"), "doc_id", "n_shingles"
+        "tree", "region", rotated.alias("position"), "doc_id", "n_shingles"
     )
 
 
@@ -169,9 +171,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, reach: in
     other columns. Returns one row per row: ``doc_id, n_shingles, component_id,
     kept``. A group's id is its smallest ``doc_id``, and that document is kept.
 
-    The forest is walked twice. First every document meets only its nearest
-    neighbours, which joins most of a large group. Then up to ``reach``
-    neighbours are compared wherever that can still join two groups.
+    The forest is walked three times. Next neighbours in the first few trees
+    join most of a large group, those in all trees nearly all of it. Then up to
+    ``reach`` neighbours are compared wherever that can still join two groups.
     """
     signed = keep(_signed(docs, size))
     classes = keep(signed.groupBy("set_id").agg(F.min("doc_id").alias("first")))
@@ -179,14 +181,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, reach: in
     entries = keep(_crowded(firsts))
     sets = keep(_full_sets(docs, entries.select("doc_id").distinct(), size))
 
-    alone = entries.withColumn("group", F.col("doc_id"))
-    links = keep(_confirmed(_candidates(alone, 1, percent), sets, percent).select("a", "b"))
-    groups = connected_components(links)
-    joined = entries.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn(
-        "group", F.coalesce("component", "doc_id")
-    )
-    more = _confirmed(_candidates(keep(joined), reach, percent), sets, percent).select("a", "b")
-    groups = connected_components(links.unionByName(more))
+    groups = None
+    for trees, neighbours in ((FIRST_TREES, 1), (TREES, 1), (TREES, reach)):
+        walked = entries.where(F.col("tree") < trees)
+        if groups is None:
+            walked = walked.withColumn("group", F.col("doc_id"))
+        else:
+            walked = keep(
+                walked.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn(
+                    "group", F.coalesce("component", "doc_id")
+                )
+            )
+        found = _confirmed(_candidates(walked, neighbours, percent), sets, percent).select("a", "b")
+        if groups is not None:
+            found = found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = connected_components(found)
 
     named = classes.join(groups, F.col("first") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "first").alias("component_id")
