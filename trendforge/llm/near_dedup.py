@@ -76,21 +76,28 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(per_batch, columns)
 
 
-def _crowded(firsts: DataFrame) -> DataFrame:
-    """Entries of the forest that share a region: ``tree, region, position, doc_id, n_shingles``.
+def _contested(entries: DataFrame) -> DataFrame:
+    """Entries of the forest in regions where more than one group meets.
 
-    ``position`` is the signature in the order of the entry's tree, so sorting by
-    it puts the longest common prefixes side by side.
+    No other region can join groups, so a large group that has been found
+    leaves the forest, whatever its size.
+    """
+    bounds = entries.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    return entries.join(bounds.where("low < high"), "region", "left_semi")
+
+
+def _positioned(entries: DataFrame, signed: DataFrame) -> DataFrame:
+    """The entries with ``n_shingles`` and their ``position`` in the order of their tree.
+
+    It is the signature as that tree reads it, so sorting by it puts the longest
+    common prefixes side by side.
     """
-    entries = firsts.select("doc_id", F.posexplode("regions").alias("tree", "region"))
-    shared = entries.groupBy("region").count().where("count > 1")
-    near = entries.join(shared, "region", "left_semi")
     start = F.col("tree") * (SIGNATURE // TREES) + 1
     rotated = F.concat(
         F.substring("signature", start, F.lit(SIGNATURE)), F.substring("signature", F.lit(1), start - 1)
     )
-    return near.join(firsts.select("doc_id", "n_shingles", "signature"), "doc_id").select(
-        "tree", "region", rotated.alias("position"), "doc_id", "n_shingles"
+    return entries.join(signed.select("doc_id", "n_shingles", "signature"), "doc_id").select(
+        "region", rotated.alias("position"), "doc_id", "group", "n_shingles"
     )
 
 
@@ -178,21 +185,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, reach: in
     signed = keep(_signed(docs, size))
     classes = keep(signed.groupBy("set_id").agg(F.min("doc_id").alias("first")))
     firsts = signed.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    entries = keep(_crowded(firsts))
+    forest = firsts.select("doc_id", F.col("doc_id").alias("group"), F.posexplode("regions").alias("tree", "region"))
+    entries = keep(_contested(forest))
     sets = keep(_full_sets(docs, entries.select("doc_id").distinct(), size))
 
     groups = None
     for trees, neighbours in ((FIRST_TREES, 1), (TREES, 1), (TREES, reach)):
         walked = entries.where(F.col("tree") < trees)
-        if groups is None:
-            walked = walked.withColumn("group", F.col("doc_id"))
-        else:
-            walked = keep(
-                walked.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn(
-                    "group", F.coalesce("component", "doc_id")
-                )
+        if groups is not None:
+            grouped = walked.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+                "doc_id", F.coalesce("component", "group").alias("group"), "tree", "region"
             )
-        found = _confirmed(_candidates(walked, neighbours, percent), sets, percent).select("a", "b")
+            walked = _contested(keep(grouped))
+        pairs = _candidates(_positioned(walked, signed), neighbours, percent)
+        found = _confirmed(pairs, sets, percent).select("a", "b")
         if groups is not None:
             found = found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
         groups = connected_components(found)
