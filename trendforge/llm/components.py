@@ -8,30 +8,39 @@ from pyspark.sql import functions as F
 from trendforge.llm.tables import keep
 
 
-def _link(a: str, b: str) -> list:
-    return [F.col(a).alias("a"), F.col(b).alias("b")]
+#: Links per stored partition; small graphs would otherwise be spread over many tiny files.
+_PART_LINKS = 10_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component``: the smallest node that each node of ``links`` reaches.
 
     ``links`` has columns ``a`` and ``b``; a component's smallest node has no row.
-    Two steps alternate until nothing changes: every node passes its smallest
-    neighbour on to its larger neighbours, then to its smaller ones. Both are
-    joins and minimums, so no step gathers a node's neighbours in one task.
+    Two steps alternate until every node points at the smallest one: every node
+    passes its smallest neighbour on to its larger neighbours, then to its
+    smaller ones. Both are joins and minimums, so no step gathers a node's
+    neighbours in one task, and neither makes more links than it was given.
     """
     now = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    now, state = keep(now.distinct()), None
-    while True:
-        both = now.unionByName(now.select(*_link("b", "a")))
+    now = keep(now.distinct())
+    parts = 8 + now.count() // _PART_LINKS
+    while not _settled(now):
+        both = now.coalesce(parts).selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
-        now = both.where("b > a").join(smallest, "a").select(*_link("b", "to")).distinct()
+        now = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("to").alias("b"))
 
         smallest = now.groupBy("a").agg(F.min("b").alias("to"))
-        moved = now.join(smallest, "a").where("b != to").select(*_link("b", "to"))
-        now = keep(moved.unionByName(smallest.select(*_link("a", "to"))).distinct())
-
-        digest = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-        before, state = state, now.agg(F.count("*"), digest).first()
-        if state == before:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        # The smallest neighbour's own link stays; the others are passed on.
+        passed = F.when(F.col("b") == F.col("to"), F.col("a")).otherwise(F.col("b"))
+        now = now.join(smallest, "a").select(passed.alias("a"), F.col("to").alias("b"))
+        now = keep(now.distinct().coalesce(parts))
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none."""
+    ends = links.selectExpr(
+        "inline(array(struct(a AS node, 1L AS out, 0 AS into), struct(b AS node, 0L AS out, 1 AS into)))"
+    )
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return nodes.where("out > 0 AND out + into > 1").isEmpty()
