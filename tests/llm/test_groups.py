@@ -48,6 +48,30 @@ def test_groups_equal_brute_force(spark, odd_docs, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def _crowded_links(seed: int, families: int, copies: int) -> list[str]:
+    """Made-up texts: pairs of families, each pair alike enough only between its two first texts."""
+    draw = random.Random(seed)
+
+    def edited(words: list[str], edits: int) -> list[str]:
+        places = set(draw.sample(range(2, len(words), 5), edits))
+        return [f"e{draw.randrange(10**9)}" if i in places else word for i, word in enumerate(words)]
+
+    texts = []
+    for _ in range(families):
+        first = edited([f"w{i}" for i in range(1000)], 18)
+        for head in (first, edited(first, 27)):
+            texts += [head] + [edited(head, 4) for _ in range(copies)]
+    return [" ".join(words) for words in texts]
+
+
+def test_groups_that_one_pair_in_a_crowd_links(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CELL", 50_000)
+    texts = _crowded_links(5, families=4, copies=40)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, reach=2).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == _groups(texts)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 160)]

@@ -5,7 +5,8 @@ forest is the documents in the order of their signatures, read from another
 position; documents that agree on a long prefix stand next to each other. Those
 neighbours are candidates, and how deep their common prefix must be adapts to
 how many documents crowd that region of the order. Candidates are linked when
-their full shingle sets are alike enough.
+their full shingle sets are alike enough. Where a region holds more documents
+than were compared as neighbours, all its groups are compared in full.
 """
 
 from __future__ import annotations
@@ -28,8 +29,11 @@ from trendforge.llm.text import mix, shingles
 SIGNATURE, TREES, PREFIX = 256, 24, 3
 #: Trees of the first walk. A large group is found in any of them, so few spare many pairs.
 FIRST_TREES = 3
-#: A signature may agree on this much less than the sets do: almost four standard errors.
-MARGIN = 0.1
+#: A signature may agree on this much less than the sets do: over five standard errors.
+#: Less will do in a crowded region, as its groups are compared in full later.
+MARGIN, CROWDED_MARGIN = 0.15, 0.1
+#: Shingles that a cell of a crowded region holds, and the least that a document counts for.
+CELL, LEAST = 400_000, 400
 _SEEDS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64))
 _STARTS = np.arange(TREES) * (SIGNATURE // TREES)
 
@@ -77,13 +81,15 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _contested(entries: DataFrame) -> DataFrame:
-    """Entries of the forest in regions where more than one group meets.
+    """Entries of the forest in regions where more than one group meets, with the region's ``crowd``.
 
     No other region can join groups, so a large group that has been found
     leaves the forest, whatever its size.
     """
-    bounds = entries.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    return entries.join(bounds.where("low < high"), "region", "left_semi")
+    bounds = entries.groupBy("region").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("crowd")
+    )
+    return entries.join(bounds.where("low < high").select("region", "crowd"), "region")
 
 
 def _positioned(entries: DataFrame, signed: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def _positioned(entries: DataFrame, signed: DataFrame) -> DataFrame:
         F.substring("signature", start, F.lit(SIGNATURE)), F.substring("signature", F.lit(1), start - 1)
     )
     return entries.join(signed.select("doc_id", "n_shingles", "signature"), "doc_id").select(
-        "region", rotated.alias("position"), "doc_id", "group", "n_shingles"
+        "region", "crowd", rotated.alias("position"), "doc_id", "group", "n_shingles"
     )
 
 
@@ -106,7 +112,8 @@ def _candidates(entries: DataFrame, reach: int, percent: int) -> DataFrame:
 
     Entries are sorted across all tasks by region and position, so a crowded
     region spreads over many tasks and its documents meet those that share the
-    deepest prefixes with them. Pairs whose signatures or sizes rule out the
+    deepest prefixes with them. Any other region stays in one task, where all
+    its documents meet. Pairs whose signatures or sizes rule out the
     wanted likeness are left out.
     """
 
@@ -115,9 +122,10 @@ def _candidates(entries: DataFrame, reach: int, percent: int) -> DataFrame:
         for batch in batches:
             batch = pd.concat([last, batch], ignore_index=True)
             last = batch.tail(reach)
-            region, doc, group, size = (
-                batch[name].to_numpy() for name in ("region", "doc_id", "group", "n_shingles")
+            region, doc, group, size, crowd = (
+                batch[name].to_numpy() for name in ("region", "doc_id", "group", "n_shingles", "crowd")
             )
+            least = percent / 100 - np.where(crowd > reach + 1, CROWDED_MARGIN, MARGIN)
             signs = np.frombuffer(b"".join(batch["position"]), np.uint8).reshape(-1, SIGNATURE)
             for step in range(1, min(reach, len(batch) - 1) + 1):
                 same = region[step:] == region[:-step]
@@ -128,12 +136,12 @@ def _candidates(entries: DataFrame, reach: int, percent: int) -> DataFrame:
                 open_pair = same & (group[step:] != group[:-step]) & (100 * small >= percent * large)
                 at = np.flatnonzero(open_pair)
                 alike = (signs[at] == signs[at + step]).mean(axis=1)
-                at = at[alike >= percent / 100 - MARGIN]
+                at = at[alike >= least[at]]
                 a, b = doc[at], doc[at + step]
                 yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    order = ["region", "position", "doc_id"]
-    sorted_entries = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    cut = F.when(F.col("crowd") > reach + 1, F.col("position"))
+    sorted_entries = entries.repartitionByRange("region", cut).sortWithinPartitions("region", "position", "doc_id")
     return sorted_entries.mapInPandas(per_task, "a long, b long").distinct()
 
 
@@ -166,6 +174,70 @@ def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return chosen.mapInPandas(per_batch, "doc_id long, shingles array<long>")
 
 
+def _linked_groups(members: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links ``a, b`` that join the groups of which any two ``members`` are alike."""
+    group, sets = members["group"].to_numpy(), members["shingles"]
+    sizes = sets.map(len).to_numpy()
+    _, shingle, holders = np.unique(np.concatenate(sets.to_list()), return_inverse=True, return_counts=True)
+    # Only shingles of several members count; they are numbered anew, in ascending order.
+    number = np.cumsum(holders > 1) - 1
+    member = np.repeat(np.arange(len(group)), sizes)[holders[shingle] > 1]
+    shingle = number[shingle[holders[shingle] > 1]]
+    order = np.argsort(shingle, kind="stable")
+    member, shingle = member[order], shingle[order]
+    common = np.zeros((len(group), len(group)))
+    for start in range(0, number[-1] + 1, 4096):
+        first, end = np.searchsorted(shingle, (start, start + 4096))
+        has = np.zeros((len(group), min(4096, number[-1] + 1 - start)), np.float32)
+        has[member[first:end], shingle[first:end] - start] = 1
+        common += has @ has.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    linked |= group[:, None] == group
+    # Every member takes the smallest group it reaches, so there are fewer links than members.
+    smallest, before = group, None
+    while before is None or (smallest != before).any():
+        before = smallest
+        smallest = np.where(linked, before, before[:, None]).min(axis=1)
+    return pd.DataFrame({"a": group, "b": smallest})[group != smallest].drop_duplicates()
+
+
+def _crowded_links(entries: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between groups with documents alike enough, from all pairs within each region.
+
+    A region is dealt into cells of bounded size, a large group into several of
+    its own, and every two cells that hold different groups meet in one task.
+    """
+    sized = entries.join(signed.select("doc_id", "n_shingles"), "doc_id")
+    load = F.ceil(F.sum(F.greatest("n_shingles", F.lit(LEAST))) / CELL)
+    groups = sized.groupBy("region", "group").agg(load.alias("parts"))
+    rows = sized.groupBy("region").agg(load.alias("rows"))
+    cell = F.struct(
+        F.pmod(F.xxhash64("group"), "rows").alias("row"), F.pmod(F.xxhash64("doc_id"), "parts").alias("part")
+    )
+    dealt = keep(
+        entries.join(groups.join(rows, "region"), ["region", "group"]).select(
+            "region", cell.alias("cell"), "doc_id", "group"
+        )
+    )
+    cells = dealt.groupBy("region", "cell").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    others = cells.select("region", *(F.col(name).alias(f"other_{name}") for name in ("cell", "low", "high")))
+    meetings = (
+        cells.join(others, "region")
+        .where("cell <= other_cell AND least(low, other_low) < greatest(high, other_high)")
+        .select(
+            "region",
+            F.struct("cell", "other_cell").alias("meeting"),
+            F.explode(F.array_distinct(F.array("cell", "other_cell"))).alias("cell"),
+        )
+    )
+    members = dealt.join(meetings, ["region", "cell"]).join(sets, "doc_id")
+    return (
+        members.select("region", "meeting", "group", "shingles")
+        .groupBy("region", "meeting")
+        .applyInPandas(lambda members: _linked_groups(members, percent), "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, reach: int = 64) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles are alike, directly or over others.
 
@@ -181,6 +253,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, reach: in
     The forest is walked three times. Next neighbours in the first few trees
     join most of a large group, those in all trees nearly all of it. Then up to
     ``reach`` neighbours are compared wherever that can still join two groups.
+    Regions with more documents than that are then compared in full, as far as
+    different groups still meet there.
     """
     signed = keep(_signed(docs, size))
     classes = keep(signed.groupBy("set_id").agg(F.min("doc_id").alias("first")))
@@ -189,20 +263,30 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, reach: in
     entries = keep(_contested(forest))
     sets = keep(_full_sets(docs, entries.select("doc_id").distinct(), size))
 
+    def regrouped(walked: DataFrame, groups: DataFrame) -> DataFrame:
+        grouped = walked.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+            "doc_id", F.coalesce("component", "group").alias("group"), "tree", "region"
+        )
+        return _contested(keep(grouped))
+
     groups = None
     for trees, neighbours in ((FIRST_TREES, 1), (TREES, 1), (TREES, reach)):
         walked = entries.where(F.col("tree") < trees)
         if groups is not None:
-            grouped = walked.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-                "doc_id", F.coalesce("component", "group").alias("group"), "tree", "region"
-            )
-            walked = _contested(keep(grouped))
+            walked = regrouped(walked, groups)
         pairs = _candidates(_positioned(walked, signed), neighbours, percent)
         found = _confirmed(pairs, sets, percent).select("a", "b")
         if groups is not None:
             found = found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
         groups = connected_components(found)
 
+    crowded = keep(regrouped(walked.where(F.col("crowd") > reach + 1), groups))
+    if not crowded.isEmpty():
+        found = _crowded_links(crowded, signed, sets, percent)
+        groups = connected_components(
+            found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        )
+
     named = classes.join(groups, F.col("first") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "first").alias("component_id")
     )
