@@ -21,6 +21,11 @@ def test_article_without_furniture():
     assert html_text.main_text(PAGE) == "A & B First boldly spaced text. Next line. Last!"
 
 
+def test_article_inside_main_is_the_text():
+    page = "<main><article><p>The story.</p><article>A comment</article></article></main>"
+    assert html_text.main_text(page) == "The story."
+
+
 @pytest.mark.parametrize("html", [None, "", "<nav>Menu</nav>", "<!-- only -->"])
 def test_pages_without_main_text(html):
     assert html_text.main_text(html) == ""

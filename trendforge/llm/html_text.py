@@ -50,6 +50,7 @@ class _Lines(HTMLParser):
         self._linked = 0
         self._in_link = False
         self._main = 0
+        self._articles = 0
         self._skipped = ""
         self._depth = 0
 
@@ -74,6 +75,7 @@ class _Lines(HTMLParser):
             self._skipped, self._depth = tag, 1
         self._in_link |= tag == "a"
         self._main += tag in MAIN
+        self._articles += tag == "article"
 
     def handle_endtag(self, tag: str) -> None:
         if self._skipped:
@@ -85,6 +87,7 @@ class _Lines(HTMLParser):
             self.end_line()
         self._in_link &= tag != "a"
         self._main -= tag in MAIN and self._main > 0
+        self._articles -= tag == "article" and self._articles > 0
 
     def handle_data(self, data: str) -> None:
         if not self._skipped:
@@ -94,8 +97,8 @@ class _Lines(HTMLParser):
     def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in FURNITURE and not (tag == "header" and self._main):
             return True
-        # A second article inside the main one is a reader's comment.
-        if tag == "article" and self._main:
+        # An article inside another one is a reader's comment.
+        if tag == "article" and self._articles:
             return True
         if tag in ("html", "body") or tag in MAIN:
             return False
