@@ -26,6 +26,20 @@ def test_article_inside_main_is_the_text():
     assert html_text.main_text(page) == "The story."
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<article><p class=ad>Buy<p>The story.</article>",
+        "<article><ul><li class=share>Send<li>The story.</ul></article>",
+        "<article><div><form>Name</div><p>The story.</p></article>",
+        "<article><div class='content has-sidebar'><p>The story.</p></div></article>",
+        "<div class=sidebar><article>Card</div><article><p>The story.</p></article>",
+    ],
+)
+def test_furniture_ends_where_its_element_does(html):
+    assert html_text.main_text(html) == "The story."
+
+
 @pytest.mark.parametrize("html", [None, "", "<nav>Menu</nav>", "<!-- only -->"])
 def test_pages_without_main_text(html):
     assert html_text.main_text(html) == ""

@@ -28,6 +28,13 @@ FURNITURE_NAMES = frozenset(
     "pagination popup promo promotion related replies share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Words after which a name tells what an element has beside its text, not what it is.
+STATES = frozenset("has no with without".split())
+#: Elements whose end tag may be left out, by the elements whose start ends them.
+ENDS = {
+    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 #: Elements that continue the line they stand in.
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i img input ins kbd label mark q s samp small "
@@ -51,8 +58,9 @@ class _Lines(HTMLParser):
         self._in_link = False
         self._main = 0
         self._articles = 0
-        self._skipped = ""
-        self._depth = 0
+        self._open: list[str] = []
+        # Where the skipped element stands among the open ones.
+        self._skipped: int | None = None
 
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -61,36 +69,64 @@ class _Lines(HTMLParser):
         self._text, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skipped:
-            self._depth += tag == self._skipped
-            return
         if tag not in INLINE:
-            self.end_line()
+            if self._skipped is None:
+                self.end_line()
+            self._close(self._implied_end(tag))
         if tag in VOID:
             return
-        if self._is_furniture(tag, attrs):
-            self.end_line()
-            # Furniture ends a stretch, but not where the page itself marks the main text.
-            self.lines += [("", 0, False)] * (0 if self._main else self._gap)
-            self._skipped, self._depth = tag, 1
-        self._in_link |= tag == "a"
+        if self._skipped is None:
+            if self._is_furniture(tag, attrs):
+                self.end_line()
+                # Furniture ends a stretch, but not where the page itself marks the main text.
+                self.lines += [("", 0, False)] * (0 if self._main else self._gap)
+                self._skipped = len(self._open)
+            else:
+                self._in_link |= tag == "a"
+        self._open.append(tag)
         self._main += tag in MAIN
         self._articles += tag == "article"
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipped:
-            self._depth -= tag == self._skipped
-            if not self._depth:
-                self._skipped = ""
-            return
-        if tag not in INLINE:
-            self.end_line()
-        self._in_link &= tag != "a"
-        self._main -= tag in MAIN and self._main > 0
-        self._articles -= tag == "article" and self._articles > 0
+        if self._skipped is None:
+            if tag not in INLINE:
+                self.end_line()
+            self._in_link &= tag != "a"
+        for at in range(len(self._open) - 1, -1, -1):
+            found = self._open[at]
+            if found == tag:
+                self._close(at)
+                return
+            # A stray end tag closes neither a block around it nor the main text.
+            skipped = self._skipped is not None and at >= self._skipped
+            if (tag in INLINE and found not in INLINE) or (found in MAIN and tag not in MAIN and not skipped):
+                return
+
+    def _implied_end(self, tag: str) -> int:
+        """Where the outermost element stands that the start of a block ends."""
+        end = at = len(self._open)
+        while at and self._open[at - 1] in INLINE:
+            at -= 1
+        if at and self._open[at - 1] == "p":
+            end = at = at - 1
+        while tag in ENDS and at and (self._open[at - 1] in INLINE or self._open[at - 1] in ("div", "p", *ENDS[tag])):
+            at -= 1
+            if self._open[at] in ENDS[tag]:
+                end = at
+                if tag != "tr" or self._open[at] == "tr":
+                    break
+        return end
+
+    def _close(self, at: int) -> None:
+        for tag in self._open[at:]:
+            self._main -= tag in MAIN
+            self._articles -= tag == "article"
+        del self._open[at:]
+        if self._skipped is not None and at <= self._skipped:
+            self._skipped = None
 
     def handle_data(self, data: str) -> None:
-        if not self._skipped:
+        if self._skipped is None:
             self._text.append(data)
             self._linked += len(data.strip()) * self._in_link
 
@@ -103,8 +139,13 @@ class _Lines(HTMLParser):
         if tag in ("html", "body") or tag in MAIN:
             return False
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        words = names.lower().replace("-", " ").replace("_", " ").split()
-        return not FURNITURE_NAMES.isdisjoint(words)
+        for name in names.lower().split():
+            for word in name.replace("_", "-").split("-"):
+                if word in STATES:
+                    break
+                if word in FURNITURE_NAMES:
+                    return True
+        return False
 
 
 def main_text(html: str | None, window: int = 3, dense: int = 80) -> str:
