@@ -21,9 +21,10 @@ from trendforge.llm import (
     pieces,
     quality,
     sharding,
+    token_alignment,
     token_counts,
 )
-from trendforge.llm.tables import keep
+from trendforge.llm.tables import keep, store
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +98,20 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs = _table(spark, data_dir, "documents")
     return piece_codec.encoding_digests(docs, pieces.default_model_path())
+
+
+def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual its links are in the corpus."""
+    docs = _table(spark, data_dir, "documents")
+    aligned = token_alignment.align_documents(
+        docs, packing.default_tokenizer_path(), pieces.default_model_path()
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = store(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    strength = token_alignment.link_strength(aligned)
+    return aligned.join(strength, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
+        F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"),
+        "groups_sha256",
+    )

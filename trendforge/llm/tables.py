@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
-from trendforge.plans.workspace import shared_dir
+from trendforge.plans.workspace import job_dir, shared_dir
 
 
 def keep(df: DataFrame) -> DataFrame:
@@ -18,3 +20,14 @@ def keep(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
+
+
+def store(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet below the shared folder.
+
+    For wide rows: later steps read only the columns they use. The files stay
+    until that folder is cleared.
+    """
+    path = job_dir(df.sparkSession, "corpus", uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
