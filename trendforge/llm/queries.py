@@ -23,6 +23,7 @@ from trendforge.llm import (
     sharding,
     token_alignment,
     token_counts,
+    toxicity,
 )
 from trendforge.llm.tables import keep, store
 
@@ -115,3 +116,13 @@ def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("count_sum", F.lit(0)).alias("count_sum"),
         "groups_sha256",
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = _fold(4) == 2
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.train_toxicity_model(toxicity.labelled_sample(docs, labels))
+    tagged = toxicity.tag_toxic(docs, model)
+    return tagged.select("doc_id", held_out.alias("held_out"), "score", "predicted", "spans")
