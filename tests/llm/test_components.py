@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from trendforge.llm import components
 from trendforge.llm.components import connected_components
 
 _DRAW = random.Random(3)
@@ -27,7 +28,9 @@ def _smallest_reachable(links):
     return sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
+@pytest.mark.parametrize("part_links", [500_000, 15])
 @pytest.mark.parametrize("name", GRAPHS)
-def test_components_are_the_smallest_reachable_nodes(spark, name):
+def test_components_are_the_smallest_reachable_nodes(spark, monkeypatch, name, part_links):
+    monkeypatch.setattr(components, "_PART_LINKS", part_links)
     found = connected_components(spark.createDataFrame(GRAPHS[name], "a long, b long")).collect()
     assert sorted(map(tuple, found)) == _smallest_reachable(GRAPHS[name])
