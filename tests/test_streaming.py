@@ -64,7 +64,7 @@ def test_ingest_appends_each_file_once(spark, scratch_dir):
     expected = sorted(map(tuple, _batch_clean(spark, landing).select(*cl.FLAT_COLUMNS).collect()), key=str)
     assert sorted(map(tuple, final.collect()), key=str) == expected
     assert again.count() == len(expected) == 13
-    assert sorted(os.listdir(table))[:3] == ["_spark_metadata", "event_year=2019", "event_year=2020"]
+    assert sorted(name for name in os.listdir(table) if name[0] != ".")[:3] == ["_SUCCESS", "_state", "event_year=2019"]
 
 
 def test_running_audit_and_popularity_end_with_batch_answers(spark, scratch_dir):

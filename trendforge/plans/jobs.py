@@ -24,6 +24,7 @@ from trendforge.sources.events import read_events, read_table
 from trendforge.sources.results import read_result, write_table
 from trendforge.plans import dashboard as db
 from trendforge.plans import trend_report as trr
+from trendforge.plans.synthetic_log import store_event_log
 from trendforge.plans.workspace import job_dir
 from trendforge.schema import RESULT_SCHEMAS
 
@@ -437,6 +438,20 @@ def synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_synthetic_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a synthetic log as large as all archive files together; its lines and bytes by year and language."""
+    size = read_table(spark, data_dir, "archive_files").agg(F.sum("size_bytes")).first()[0] or 0
+    return store_event_log(
+        spark,
+        f"{_run_dir(spark, 'synthetic_log')}/events",
+        target_bytes=size,
+        weights=read_table(spark, data_dir, "category_weights"),
+        pools=read_table(spark, data_dir, "topic_pools"),
+        tiers=read_table(spark, data_dir, "star_tiers"),
+        seed=SEED,
+    )
+
+
 def language_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's share of its year's clean events and its change in share."""
     return tr.language_share_trend(_clean(spark, data_dir))

@@ -11,13 +11,16 @@ what has landed and stops, which suits a scheduler that starts it hourly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import NAMESPACE_URL, uuid5
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendforge.operators import cleaning as cl
 from trendforge.operators.shared import dense_rank_cut
-from trendforge.schema import FLAT_EVENT_SCHEMA, RAW_EVENT_SCHEMA, RESULT_SCHEMAS
+from trendforge.schema import RAW_EVENT_SCHEMA, RESULT_SCHEMAS
+from trendforge.sources.event_table import commit_state, read_event_table, table_state, write_part
 from trendforge.sources.events import archive_name
 from trendforge.sources.results import read_result, write_table
 
@@ -52,21 +55,39 @@ def ingest_landed_files(
 ) -> DataFrame:
     """Append each landed file's flattened, clean events to a table, exactly once.
 
-    The table is parquet partitioned by ``event_year``; the file sink's
-    commit log and the source's checkpoint together make every file land
-    once, across reruns and restarts. Lines delivered twice stay twice. The
-    returned frame reads the table's committed files.
+    The table is parquet partitioned by ``event_year`` (``sources.event_table``).
+    Its state takes in a batch's rows, its raw line count and its number in one
+    step, so a batch that is repeated after a stop changes nothing; together with
+    the source's checkpoint every file lands once. Lines delivered twice stay
+    twice. The returned frame reads the table.
     """
-    clean = cl.clean_events(cl.flatten_events(landed_events(spark, landing_dir, files_per_trigger)))
+    stream = uuid5(NAMESPACE_URL, checkpoint).hex
+
+    def append(batch: DataFrame, number: int) -> None:
+        state = table_state(spark, table_path)
+        if number <= state.batches.get(stream, -1):
+            return
+        lines = Observation()
+        flat = cl.flatten_events(batch).observe(lines, F.count(F.lit(1)).alias("raw"))
+        parts = write_part(cl.clean_events(flat), table_path)
+        commit_state(
+            spark,
+            table_path,
+            state,
+            parts=state.parts + parts,
+            raw_lines=state.raw_lines + int(lines.get["raw"]),
+            batches=state.batches | {stream: number},
+        )
+
     query = (
-        clean.writeStream.format("parquet")
-        .partitionBy("event_year")
+        landed_events(spark, landing_dir, files_per_trigger)
+        .writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(table_path)
+        .start()
     )
     query.awaitTermination()
-    return read_result(spark, table_path, FLAT_EVENT_SCHEMA, fmt="parquet").select(*cl.FLAT_COLUMNS)
+    return read_event_table(spark, table_path)
 
 
 def _run_complete(aggregated: DataFrame, checkpoint: str, store) -> None:
