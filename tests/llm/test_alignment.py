@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from hypothesis import given
@@ -16,9 +17,9 @@ from trendforge.llm.byte_bpe import ByteTokenizer
 from trendforge.llm.tables import store
 
 
-@given(st.sets(st.integers(0, 300)), st.sets(st.integers(0, 300)))
+@given(st.sets(st.integers(0, 3000), max_size=800), st.sets(st.integers(0, 900)))
 def test_common_ends_are_the_intersection(first, second):
-    one, two = sorted(first), sorted(second)
+    one, two = np.array(sorted(first), np.int64), np.array(sorted(second), np.int64)
     here, there = token_alignment.common_ends(one, two)
     assert [one[i] for i in here] == [two[i] for i in there] == sorted(first & second)
 

@@ -51,14 +51,20 @@ class ByteTokenizer:
             for token, number in vocabulary.items()
             if token not in special_ids
         }
-        known = special_ids if special else {}
-        self._encoding = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=known)
+        self._special = set(special_ids) if special else set()
+        self._encoding = tiktoken.Encoding(
+            "bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special_ids
+        )
         #: Number of bytes of every id.
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = list(map(len, ranks))
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit numbers."""
-        cuts = [0, *(gap.end() for gap in _LONG_GAP.finditer(text)), len(text)] if len(text) > 10_000 else [0, None]
-        parts = [text[start:end] for start, end in zip(cuts, cuts[1:])]
-        return np.concatenate([self._encoding.encode_to_numpy(part, allowed_special="all") for part in parts])
+        if len(text) < 10_000:
+            return self._part(text)
+        cuts = [0, *(gap.end() for gap in _LONG_GAP.finditer(text)), len(text)]
+        return np.concatenate([self._part(text[start:end]) for start, end in zip(cuts, cuts[1:])])
+
+    def _part(self, text: str) -> np.ndarray:
+        return self._encoding.encode_to_numpy(text, allowed_special=self._special, disallowed_special=())

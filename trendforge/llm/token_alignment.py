@@ -10,7 +10,6 @@ pair of linked tokens tells which tokens correspond.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +25,8 @@ from trendforge.llm.tables import keep
 
 #: The most pairs that every task gets a copy of; rarer ones are joined by a shuffle.
 _SHARED_PAIRS = 1 << 20
+#: Ends that are looked up together.
+_BLOCK = 256
 #: Texts whose results are passed on together.
 _SLICE = 500
 _ALIGNED = (
@@ -34,26 +35,30 @@ _ALIGNED = (
 )
 
 
-def common_ends(first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
-    """Places, in each of two ascending lists, of the values that both hold."""
+def common_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places, in each of two ascending arrays, of the values that both hold.
+
+    Blocks of the shorter array gallop through the longer one: doubling steps find
+    how far a block reaches, a binary search inside that range places its values.
+    """
     if len(first) > len(second):
         return common_ends(second, first)[::-1]
-    here, there, low, size = [], [], 0, len(second)
-    for place, end in enumerate(first):
-        probe, step = low, 1
-        while probe < size and second[probe] < end:
-            low = probe + 1
-            probe += step
+    low, size, places = 0, len(second), [np.zeros(0, np.int64)]
+    for start in range(0, len(first), _BLOCK):
+        block = first[start : start + _BLOCK]
+        stop, step = low, len(block)
+        while stop < size and second[stop] < block[-1]:
+            stop += step
             step *= 2
-        low = bisect_left(second, end, low, min(probe, size))
-        if low < size and second[low] == end:
-            here.append(place)
-            there.append(low)
-    return here, there
+        places.append(low + np.searchsorted(second[low : stop + 1], block))
+        low = int(places[-1][-1])
+    found = np.concatenate(places)
+    here = np.flatnonzero(np.append(second, -1)[found] == first)
+    return here, found[here]
 
 
 class Aligner:
-    """Tokens of a byte-level BPE and of a piece model, and their links, for one text at a time.
+    """Tokens of a byte-level BPE and of a piece model, and how they group.
 
     The piece model puts a space before a text, so the other tokenizer reads the
     text with a space before it too. Strings of special tokens are plain text.
@@ -74,21 +79,18 @@ class Aligner:
         self._written = np.array([f"{i}{mark}" for mark in ",|;" for i in numbers], object)
         self._numbers = len(numbers)
 
-    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids by both tokenizers; none if the text is empty or they don't spell the same bytes."""
-        none = np.zeros(0, np.int64)
+    def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of every text by both tokenizers; none if it is empty or they don't spell the same bytes."""
         # The piece model reads its sign for a space as a space, and changes nothing else.
-        if not text or SPACE in text:
-            return none, none
-        pieces = np.array(self._pieces.encode(text), np.int64)
-        return self._bytewise.ids(f" {text}").astype(np.int64), pieces
+        texts = [text if text and SPACE not in text else "" for text in texts]
+        tokens = [self._bytewise.ids(f" {text}" if text else "").astype(np.int64) for text in texts]
+        return tokens, [np.array(ids, np.int64) for ids in self._pieces.encode(texts, num_threads=1)]
 
     def groups(self, tokens: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many tokens, and how many pieces, each group has."""
-        token_ends = self._bytewise.sizes[tokens].cumsum().tolist()
-        piece_ends = self._piece_sizes[pieces].cumsum().tolist()
-        shared = common_ends(token_ends, piece_ends)
-        return tuple(np.diff(np.array(places, np.int64), prepend=-1) for places in shared)
+        token_ends = self._bytewise.sizes[tokens].cumsum()
+        piece_ends = self._piece_sizes[pieces].cumsum()
+        return tuple(np.diff(places, prepend=-1) for places in common_ends(token_ends, piece_ends))
 
     def written(self, tokens: np.ndarray, pieces: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> str:
         """The groups as text: ``a1,a2|b1;a3|b2,b3``."""
@@ -135,20 +137,17 @@ def align_documents(docs: DataFrame, tokenizer_path: str, model_path: str) -> Da
     with open(tokenizer_path, encoding="utf-8") as definition, open(model_path, "rb") as model:
         shared = docs.sparkSession.sparkContext.broadcast((definition.read(), model.read()))
 
-    def align(aligner: Aligner, text: str | None) -> tuple:
-        tokens, pieces = aligner.tokens(text)
-        n_a, n_b = aligner.groups(tokens, pieces)
-        pairs, times = linked_pairs(tokens, pieces, n_a, n_b)
-        written = aligner.written(tokens, pieces, n_a, n_b)
-        return len(tokens), len(pieces), len(n_a), int(times.sum()), written, pairs, times
-
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*shared.value)
         for whole in batches:
             for start in range(0, whole.num_rows, _SLICE):
                 batch = whole.slice(start, _SLICE)
-                found = [align(aligner, text) for text in batch["text"].to_pylist()]
-                *counts, groups, pairs, times = zip(*found)
+                # One step for all texts after the other, so that each finds its tables in the cache.
+                cut = list(zip(*aligner.tokens(batch["text"].to_pylist())))
+                sizes = [aligner.groups(*text) for text in cut]
+                groups = [aligner.written(*text, *size) for text, size in zip(cut, sizes)]
+                pairs, times = zip(*(linked_pairs(*text, *size) for text, size in zip(cut, sizes)))
+                counts = zip(*((len(a), len(b), len(n_a), n_a @ n_b) for (a, b), (n_a, n_b) in zip(cut, sizes)))
                 cuts = np.cumsum([0, *map(len, pairs)]).astype(np.int32)
                 columns = [
                     batch["doc_id"],
