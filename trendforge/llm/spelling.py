@@ -13,6 +13,7 @@ is one group of a shuffle, and a word visits the groups that its budget allows.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,7 +28,7 @@ _LEVEL = {letter: level for level, letters in enumerate(LETTER_GROUPS) for lette
 #: Words below a trie node that are kept as one leaf.
 _LEAF = 8
 #: Words that one subtree should not exceed; more levels are spread over the cluster until it holds.
-_SUBTREE = 50_000
+_SUBTREE = 20_000
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -86,6 +87,26 @@ class Trie:
         return found
 
 
+class Leaves:
+    """Words that a search reached, by the beginnings and ends that one edit leaves alone.
+
+    An edit in the second half of a word of ``length`` letters leaves its first
+    letters as they are, one in the first half its last letters.
+    """
+
+    def __init__(self, words: list[str], length: int):
+        self._size = (length - 1) // 2
+        self._starts, self._ends = defaultdict(list), defaultdict(list)
+        for word in words:
+            self._starts[word[: self._size]].append(word)
+            self._ends[word[len(word) - self._size :]].append(word)
+
+    def sharing_half(self, word: str) -> list[str]:
+        start, end = word[: self._size], word[len(word) - self._size :]
+        others = [other for other in self._ends.get(end, ()) if not other.startswith(start)]
+        return self._starts.get(start, []) + others
+
+
 def _visits(counts: tuple[int, ...]) -> Iterator[tuple[int, ...]]:
     """Upper trie nodes after this one that may hold words one edit away."""
     for up in range(len(counts)):
@@ -128,8 +149,8 @@ def _links(group: pd.DataFrame) -> pd.DataFrame:
     for word, n, at_home in zip(group["word"], group["n"], group["home"]):
         counts = group_counts(word)
         if counts not in reached:
-            reached[counts] = trie.reachable(counts)
-        for other in reached[counts]:
+            reached[counts] = Leaves(trie.reachable(counts), len(word))
+        for other in reached[counts].sharing_half(word):
             if (word < other or not at_home) and one_edit(word, other):
                 rows.append((word, n, other, occurrences[other]))
     return pd.DataFrame(rows, columns=["a", "n_a", "b", "n_b"])
