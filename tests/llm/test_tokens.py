@@ -80,5 +80,14 @@ def test_plan_holds_every_piece_in_few_sequences():
     assert sum(times for _, times in plan) <= 1.01 * lengths.sum() / 512
 
 
+def test_plan_of_triples_that_fill_sequences():
+    # Three pieces of a quarter to a half each, which few other combinations fill.
+    two = np.random.default_rng(2).integers(513, 1024, (60_000, 2))
+    third = 2048 - two.sum(axis=1)
+    triples = np.column_stack([two, third])[(third > 512) & (third < 1024)][:7000]
+    counts = dict(zip(*(x.tolist() for x in np.unique(triples, return_counts=True))))
+    assert sum(times for _, times in packing_plan.plan_sequences(counts, 2048)) <= 1.01 * len(triples)
+
+
 def test_tokenizer_folder_is_set():
     assert os.path.isfile(packing.default_tokenizer_path())

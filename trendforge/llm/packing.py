@@ -8,7 +8,6 @@ piece finds its place from its rank among the pieces of the same length.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from math import isqrt
@@ -18,37 +17,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from trendforge.llm.byte_bpe import ByteTokenizer
 from trendforge.llm.packing_plan import plan_sequences
 from trendforge.llm.tables import keep
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
-#: White space and the word after it. Byte-level splitting never joins across a word's end.
-_WORD = re.compile(r"\s*\S+|\s+")
-
-
-class ByteTokenizer:
-    """Ids of a byte-level BPE tokenizer as little-endian 32-bit numbers, kept per word."""
-
-    def __init__(self, definition: str, limit: int = 700_000):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, bytes] = {}
-        self._limit = limit
-
-    def ids(self, text: str | None) -> bytes:
-        words = _WORD.findall(text or "")
-        new = list({word for word in words if word not in self._known})
-        if len(self._known) + len(new) > self._limit:
-            self._known.clear()
-            new = list(set(words))
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        for word, found in zip(new, encoded):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self._known.__getitem__, words))
-
-
 @lru_cache(maxsize=1)
 def tokenizer_for(definition: str) -> ByteTokenizer:
     """The tokenizer of a definition, kept by a Python worker for all its tasks."""
@@ -68,19 +43,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = tokenizer_for(definition.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = tokenizer.ids(text) + end
-                size = len(ids) // 4
+                ids = np.append(tokenizer.ids(text or ""), end_id).astype("<u4")
+                size = len(ids)
                 cuts = [0, *range(size % capacity or capacity, size + 1, capacity)]
                 rows += [
-                    (doc_id, piece, start, stop - start, crc32(ids[4 * start : 4 * stop]))
+                    (doc_id, piece, start, stop - start, crc32(ids[start:stop]))
                     for piece, (start, stop) in enumerate(zip(cuts, cuts[1:]))
                 ]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])

@@ -4,8 +4,8 @@ The configuration program asks for as few sequences as possible such that the
 chosen compositions (multisets of lengths that fit) hold every piece. It is
 solved by multiplicative weights: each length has a price, a knapsack dynamic
 program finds the composition worth most, that composition is used a number of
-times, and the prices of the lengths it served fall. Whole uses only are kept,
-and what remains in the end is packed by best fit.
+times, and the prices of the lengths it served fall. Whole uses only are kept:
+the solution is rounded as it grows. What remains in the end is packed by best fit.
 
 Everything here works on the histogram, so its size is bounded by the capacity
 and not by the number of documents.
@@ -59,12 +59,32 @@ def _fit(left: np.ndarray, wanted: Counter, capacity: int) -> Counter:
     return +taken
 
 
+def _use(left: np.ndarray, composition: Counter, share: float) -> tuple[Counter, int]:
+    """Take the pieces for using ``composition`` for ``share`` of its scarcest length, once at least."""
+    times = min(int(left[length]) // n for length, n in composition.items())
+    times = max(1, int(times * share))
+    for length, n in composition.items():
+        left[length] -= times * n
+    return composition, times
+
+
+def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[Counter, int]]:
+    """Sequences for all pieces that are left, each begun with the longest one."""
+    left, plan = left.copy(), []
+    while left.any():
+        longest = int(np.flatnonzero(left)[-1])
+        plan.append(_use(left, _fit(left, Counter({longest: 1}), capacity), share=1))
+    return plan
+
+
 def plan_sequences(
-    counts: dict[int, int], capacity: int, rounds: int = 100, rate: float = 0.01
+    counts: dict[int, int], capacity: int, rounds: int = 2000, rate: float = 0.01
 ) -> list[tuple[Counter, int]]:
     """Compositions with the number of sequences that use each; every piece has a place.
 
-    ``counts`` maps lengths from 1 to ``capacity`` to numbers of pieces.
+    ``counts`` maps lengths from 1 to ``capacity`` to numbers of pieces. Pricing
+    goes on until best fit needs no more sequences for the rest than its tokens
+    fill, or ``rounds`` are over.
     """
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
@@ -72,23 +92,16 @@ def plan_sequences(
     # Slightly more than in proportion to length: long pieces are harder to place later.
     price = (np.arange(capacity + 1) / capacity) ** 1.1
     plan: list[tuple[Counter, int]] = []
-
-    def use(composition: Counter, share: float) -> None:
-        times = min(int(left[length]) // n for length, n in composition.items())
-        times = max(1, int(times * share))
-        for length, n in composition.items():
-            left[length] -= times * n
-        plan.append((composition, times))
-
-    for _ in range(rounds):
+    for done in range(rounds):
         if not left.any():
             return plan
+        if done % 100 == 0:
+            rest = _best_fit(left, capacity)
+            if sum(times for _, times in rest) * capacity < left @ np.arange(capacity + 1) + capacity:
+                return plan + rest
         composition = _fit(left, best_composition(np.where(left > 0, price, 0), capacity), capacity)
         before = {length: int(left[length]) for length in composition}
-        use(composition, share=0.5)
+        plan.append(_use(left, composition, share=0.5))
         for length, n in before.items():
             price[length] *= 1 - rate * (n - left[length]) / n
-    while left.any():
-        longest = int(np.flatnonzero(left)[-1])
-        use(_fit(left, Counter({longest: 1}), capacity), share=1)
-    return plan
+    return plan + _best_fit(left, capacity)
