@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from trendforge.llm import queries, toxicity
+from trendforge.llm.text import Memo
 
 
 @given(
@@ -25,10 +26,11 @@ def test_marginals_equal_the_sum_over_all_taggings(odds, moves):
     total, toxic = 0.0, np.zeros(len(odds))
     for tags in product((0, 1), repeat=len(odds)):
         weight = np.prod([own for own, tag in zip(odds, tags) if tag])
-        weight *= np.prod([move[pair] for pair in zip(tags, tags[1:])])
+        weight *= np.prod([move[pair] for pair in zip((0, *tags), (*tags, 0))])
         total += weight
         toxic += weight * np.array(tags)
-    assert chain.marginals(odds) == pytest.approx(toxic / total)
+    found = chain.marginals(np.array([0.0, *odds, 0.0, *odds, 0.0]))
+    assert found == pytest.approx([0, *toxic / total, 0, *toxic / total, 0])
 
 
 # Made-up texts: harmless words, and an invented insult in every third of them.
@@ -38,9 +40,9 @@ TEXTS = [f"the quiet river runs past house {i}" + " you gronkish person" * (i %
 def test_spans_cover_the_insult():
     model = toxicity.train(TEXTS, [int(i % 3 == 0) for i in range(60)])
     text = "Well, such a Gronkish thing!"
-    marginals = model.chain.marginals([model.odds(word) for word in text[:-1].replace(",", "").split()])
-    assert [text[s["start"] : s["stop"]] for s in toxicity.toxic_spans(text, marginals)] == ["Gronkish"]
-    assert model.score(marginals) > 0.5 > model.score(np.zeros(4))
+    scores, marginals = model.tag([text, "A quiet house", None], Memo(model.odds))
+    assert [text[s["start"] : s["stop"]] for s in toxicity.toxic_spans(text, marginals[0])] == ["Gronkish"]
+    assert scores[0] > 0.5 > max(scores[1:]) and list(map(len, marginals)) == [5, 3, 0]
 
 
 def test_odd_and_unlabelled_rows(spark, odd_docs, no_docs):
@@ -58,7 +60,8 @@ def test_toxicity_of_held_out_documents(spark):
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
     found = queries.document_toxicity(spark, folder).join(labels, "doc_id").where("held_out")
     caught, toxic, raised, clean = found.agg(
-        F.count_if("toxic = 1 AND predicted = 1"), F.count_if("toxic = 1"),
-        F.count_if("toxic = 0 AND predicted = 1"), F.count_if("toxic = 0"),
+        *(F.count_if(F.expr(rows)) for rows in (
+            "toxic = 1 AND predicted = 1", "toxic = 1", "toxic = 0 AND predicted = 1", "toxic = 0"
+        ))
     ).first()
     assert caught >= 0.9 * toxic > 0 and raised <= 0.02 * clean

@@ -15,9 +15,8 @@ from __future__ import annotations
 import pickle
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
 from math import exp
 
 import numpy as np
@@ -30,6 +29,8 @@ from trendforge.llm.text import Memo
 _WORD = re.compile(r"\w+")
 #: Lengths of word beginnings that have a weight of their own, beside the whole word.
 _BEGINNINGS = range(3, 9)
+#: Texts that are tagged together.
+_SLICE = 200
 #: Documents of the sample that must hold a beginning for it to have a weight.
 _FEWEST_DOCUMENTS = 5
 #: A beginning marks toxic words if it is so many times as common in toxic documents.
@@ -44,33 +45,57 @@ def beginnings(word: str) -> list[str]:
 
 @dataclass
 class Chain:
-    """Odds of going from clean to toxic, toxic to clean and toxic to toxic; clean to clean is 1."""
+    """Odds of going from clean to toxic, toxic to clean and toxic to toxic; clean to clean is 1.
+
+    Words of several texts stand in one array, with a word of odds 0, which is
+    clean for certain, between them and at both ends.
+    """
 
     start: float = 1.0
     end: float = 1.0
     stay: float = 1.0
 
-    def passes(self, odds: list[float]) -> tuple[np.ndarray, np.ndarray]:
-        """Odds that each word is toxic given it and those before, and given those after it."""
-        start, end, stay = self.start, self.end, self.stay
-        forward = accumulate(odds, lambda x, own: own * (start + stay * x) / (1 + end * x))
-        backward = accumulate(
-            odds[:0:-1], lambda y, own: (end + stay * own * y) / (1 + start * own * y), initial=1.0
-        )
-        return np.array(list(forward)), np.array(list(backward)[::-1])
-
-    def marginals(self, odds: list[float]) -> np.ndarray:
+    def forward(self, odds: np.ndarray) -> np.ndarray:
+        """Odds that each word is toxic given it and all words before.
+
+        Every word needs the one before it. All are computed at once, again and
+        again, until none changes; influence fades within a few words.
+        """
+        found = odds * self.start
+        while True:
+            before = np.append(0.0, found[:-1])
+            better = odds * (self.start + self.stay * before) / (1 + self.end * before)
+            if np.allclose(better, found, rtol=1e-10, atol=0):
+                return better
+            found = better
+
+    def passes(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``forward``, and the same from the other end."""
+        mirrored = Chain(self.end, self.start, self.stay)
+        return self.forward(odds), mirrored.forward(odds[::-1])[::-1]
+
+    def marginals(self, odds: np.ndarray) -> np.ndarray:
         """Probability that each word is toxic, given all words."""
-        if not odds:
-            return np.zeros(0)
-        forward, backward = self.passes(odds)
-        return 1 / (1 + 1 / np.maximum(forward * backward, 1e-300))
+        before, behind = self.passes(odds)
+        after = np.append(behind[1:], 0.0)
+        toxic = before * (self.end + self.stay * after)
+        return toxic / (toxic + 1 + self.start * after)
+
+
+def evidence(marginals: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """What the score of each text depends on: toxic words in all, their share, and the surest one.
+
+    ``starts`` has the place before each text, where a word of odds 0 stands, and
+    the place of the last such word.
+    """
+    total = np.add.reduceat(marginals, starts[:-1])
+    most = np.maximum.reduceat(marginals, starts[:-1])
+    share = total / (np.diff(starts) + 9)
+    return np.column_stack([np.ones(len(total)), np.log(total + 0.05), np.log(share + 1e-4), most])
 
 
-def evidence(marginals: np.ndarray) -> list[float]:
-    """What the score of a text depends on: toxic words in all, their share, and the surest one."""
-    total = float(marginals.sum())
-    return [1.0, np.log(total + 0.05), np.log(total / (len(marginals) + 10) + 1e-4), float(marginals.max(initial=0))]
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
 @dataclass
@@ -85,8 +110,16 @@ class ToxicityModel:
         known = [self.weights[part] for part in beginnings(word) if part in self.weights]
         return exp(min(sum(known, self.weights.get("", 0.0)), 25.0))
 
-    def score(self, marginals: np.ndarray) -> float:
-        return float(1 / (1 + np.exp(-np.clip(evidence(marginals) @ self.scale, -35, 35))))
+    def tag(self, texts: list[str | None], odds: Mapping[str, float]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Score of every text, and how likely each of its words is toxic."""
+        flat, starts = [0.0], [0]
+        for text in texts:
+            flat += [odds[word] for word in _WORD.findall(text or "")]
+            starts.append(len(flat))
+            flat.append(0.0)
+        marginals, places = self.chain.marginals(np.array(flat)), np.array(starts)
+        scores = _sigmoid(evidence(marginals, places) @ self.scale)
+        return scores, [marginals[start + 1 : stop] for start, stop in zip(starts, starts[1:])]
 
 
 def _spell(texts: list[list[str]]) -> tuple[list[np.ndarray], list[str]]:
@@ -139,38 +172,40 @@ def train(texts: list[str | None], labels: list[int], rounds: int = 15, rate: fl
     flat = np.array([part for own in parts for part in own])
     owner = np.repeat(np.arange(len(parts)), list(map(len, parts)))
     marked = np.array([not marking.isdisjoint(beginnings(word)) for word in words])
-    toxic = [marked[text] & bool(label) for text, label in zip(spelt, labels)]
-    weights, chain = np.zeros(len(numbers)), Chain()
-    everything = np.concatenate(spelt)
+
+    # One array of all words, with number -1 between the texts and at both ends.
+    everything = np.concatenate([[-1], *(np.append(text, -1) for text in spelt)])
+    starts = np.cumsum([0, *(len(text) + 1 for text in spelt)])
+    toxic = np.append(marked, False)[everything]
+    toxic &= np.append(np.repeat(truth, np.diff(starts)), 0).astype(bool)
+    real = everything >= 0
+    ends = np.array([~toxic[:-1] & toxic[1:], toxic[:-1] & ~toxic[1:], toxic[:-1] & toxic[1:]]).sum(axis=1)
+
+    weights, chain, turns = np.zeros(len(numbers)), Chain(), np.zeros(3)
     # Squared gradients so far: each weight gets steps of its own size.
     moved, turned = np.full(len(numbers), 1e-6), np.full(3, 1e-6)
-    turns = np.zeros(3)
-    for _ in range(rounds):
+
+    def odds() -> np.ndarray:
         own = np.exp(np.clip(np.bincount(owner, weights[flat]), -25, 25))
-        excess, expected = [], np.zeros(3)
-        for text, label in zip(spelt, toxic):
-            if not len(text):
-                continue
-            odds = own[text]
-            x, y = chain.passes(odds.tolist())
-            excess.append(1 / (1 + 1 / np.maximum(x * y, 1e-300)) - label)
-            after = odds[1:] * y[1:]
-            pairs = np.array([chain.start * after, chain.end * x[:-1], chain.stay * x[:-1] * after])
-            seen = np.array([~label[:-1] & label[1:], label[:-1] & ~label[1:], label[:-1] & label[1:]])
-            expected += (pairs / (1 + pairs.sum(axis=0)) - seen).sum(axis=1)
-        by_word = np.bincount(everything, np.concatenate(excess), len(parts))
-        slope = np.bincount(flat, by_word[owner], len(numbers)) + 0.01 * weights
+        return np.append(own, 0.0)[everything]
+
+    for _ in range(rounds):
+        own = odds()
+        before, behind = chain.passes(own)
+        excess = chain.marginals(own) - toxic
+        after = behind[1:]
+        pairs = np.array([chain.start * after, chain.end * before[:-1], chain.stay * before[:-1] * after])
+        slope = np.bincount(flat, np.bincount(everything[real], excess[real])[owner]) + 0.01 * weights
         moved += slope**2
         weights -= rate * slope / np.sqrt(moved)
-        turned += expected**2
-        turns -= rate * expected / np.sqrt(turned)
+        turn = (pairs / (1 + pairs.sum(axis=0))).sum(axis=1) - ends
+        turned += turn**2
+        turns -= rate * turn / np.sqrt(turned)
         chain = Chain(*np.exp(np.clip(turns, -10, 10)))
 
-    own = np.exp(np.clip(np.bincount(owner, weights[flat]), -25, 25))
-    rows = np.array([evidence(chain.marginals(own[text].tolist())) for text in spelt])
-    scale = constant
+    rows, scale = evidence(chain.marginals(odds()), starts), constant
     for _ in range(20):  # Newton's method with a weak pull to 0
-        guess = 1 / (1 + np.exp(-np.clip(rows @ scale, -35, 35)))
+        guess = _sigmoid(rows @ scale)
         curve = (rows * (guess * (1 - guess))[:, None]).T @ rows + 0.1 * np.eye(4)
         scale = scale - np.linalg.solve(curve, rows.T @ (guess - truth) + 0.1 * scale)
     return ToxicityModel(dict(zip(numbers, weights.tolist())), chain, scale)
@@ -228,13 +263,15 @@ def tag_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
         model = shared.value
         odds = Memo(model.odds, limit=500_000)
         for batch in batches:
-            scores, spans = [], []
-            for text in batch["text"]:
-                marginals = model.chain.marginals([odds[word] for word in _WORD.findall(text or "")])
-                scores.append(model.score(marginals))
-                spans.append(toxic_spans(text, marginals) if marginals.max(initial=0) >= 0.5 else [])
-            odds.trim()
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "spans": spans})
+            for start in range(0, len(batch), _SLICE):
+                part = batch.iloc[start : start + _SLICE]
+                scores, marginals = model.tag(list(part["text"]), odds)
+                spans = [
+                    toxic_spans(text, own) if own.max(initial=0) >= 0.5 else []
+                    for text, own in zip(part["text"], marginals)
+                ]
+                odds.trim()
+                yield pd.DataFrame({"doc_id": part["doc_id"], "score": scores, "spans": spans})
 
     tagged = docs.select("doc_id", "text").mapInPandas(
         per_batch, "doc_id long, score double, spans array<struct<start: int, stop: int>>"
