@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,11 +53,43 @@ def test_plain_page_keeps_its_dense_stretch():
     assert "One" not in html_text.main_text(links + body + links)
 
 
+STORY = "".join(f"<p>{'Words of a real paragraph here. ' * 4}</p>" for _ in range(4))
+
+
+@pytest.mark.parametrize(
+    "html, others",
+    [
+        (f"<form><div>Site</div><div>{STORY}</div><input></form>", ["Site"]),
+        (f"<div class='page-header-wide'><h1>Title</h1>{STORY}<div class=ad>Buy this</div></div>", ["Buy"]),
+        (f"<div class='elementor-widget'><p>Title</p></div><div class='elementor-widget'>{STORY}</div>", []),
+        (f"<div>{STORY}</div>" + "<article><h2>Card</h2><p>Another story of ours.</p></article>" * 3, ["Card", "ours"]),
+        (f"<div>{STORY}<div class=ad>Buy</div><p>Short end.</p><div class=ad>Buy</div><p>Bye.</p></div>", ["Buy"]),
+        (f"<div>Site name</div><div><h1>Title</h1>{STORY}</div><div>Copyright us</div>", ["Site", "Copyright"]),
+        (f"<article><p>The story.</p></article><div class=comments>{'<p>I think so too.</p>' * 50}</div>", ["think"]),
+    ],
+)
+def test_common_layouts(html, others):
+    text = html_text.main_text(f"<html><body><nav><a href=x>Home</a></nav>{html}</body></html>")
+    assert text.count("real paragraph") == html.count("real paragraph")
+    assert all((word in text) == (word in html) for word in ("Short end.", "Bye.", "The story."))
+    assert not any(word in text for word in others)
+
+
+def test_odd_rows_of_pages(spark):
+    schema = "page_id long, url string, html string, text string, n_chars int"
+    rows = [(1, None, None, "x", 5), (2, "u", "", "x", 5), (2, "u", "<p>Same 𝕏", "x", 5), (3, "u", "<p>é" * 30_000, "", 0)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, schema)).collect()
+    assert [(row.page_id, row.n_chars) for row in found] == [(1, 0), (2, 0), (2, 6), (3, 59_999)]
+    assert html_text.extract_main_text(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_codewords_differ_in_every_pair():
     for languages in (2, 4, 9, 40):
         codes = language_id.codewords(languages)
         assert len({tuple(row) for row in codes}) == languages
         assert all(abs(column.sum()) < languages for column in codes.T)
+    differing = (codes[:, None] != codes).sum(axis=2) + 99 * np.eye(40)
+    assert differing.min() >= 16
 
 
 def test_language_of_held_out_documents(spark, sf001):

@@ -3,14 +3,18 @@
 Markup is stripped to lines, one per block element. The text lengths of every
 few neighbouring lines are added up; where that sum rises from nothing a
 stretch of text surges, where it falls back to nothing it dives. Stretches that
-become dense enough are the main text. Page furniture never adds to a stretch;
-outside an article it counts as empty lines and so ends one.
+become dense enough are the main text, and so are shorter ones beside them. A
+stretch also ends where the element around its lines does. Page furniture is
+left out first. Where a page marks most of its text as an article, all of the
+article is one stretch.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,15 +22,16 @@ from pyspark.sql import DataFrame
 
 #: Elements that never hold main text.
 FURNITURE = frozenset(
-    "aside button dialog footer form header iframe menu nav noscript object script select style "
+    "aside button dialog footer header iframe menu nav noscript object script select style "
     "svg template textarea title".split()
 )
-#: Words in a class, id or role that mark an element as furniture.
+#: Words in a class, id or role that mark what readers wrote.
+COMMENT_NAMES = frozenset("comment comments discussion replies".split())
+#: Words that mark other furniture, unless the element holds nearly all text of the page.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disclaimer discussion footer header menu nav navbar navigation newsletter notice "
-    "pagination popup promo promotion related replies share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies disclaimer "
+    "footer header menu nav navbar navigation newsletter notice pagination popup promo promotion "
+    "related share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
 #: Words after which a name tells what an element has beside its text, not what it is.
 STATES = frozenset("has no with without".split())
@@ -40,32 +45,62 @@ INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i img input ins kbd label mark q s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that hold one block of text and belong to the element around them.
+BLOCKS = frozenset("blockquote dd div dt h1 h2 h3 h4 h5 h6 li p pre td th".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold the main text where a page has them.
 MAIN = frozenset(("article", "main"))
 
 
+class Line(NamedTuple):
+    """A block of text: its length in links, whether it stands in a main element, the number
+    of the element around it, and the numbers of possible furniture that it stands in."""
+
+    text: str
+    linked: int
+    main: bool
+    around: int
+    doubts: tuple[int, ...]
+
+
 class _Lines(HTMLParser):
-    """Splits a page into lines; each is (text, characters inside links, in a main element)."""
+    """Splits a page into lines, without what is furniture for certain."""
 
-    def __init__(self, gap: int):
+    def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
-        self._gap = gap
+        self.lines: list[Line] = []
         self._text: list[str] = []
         self._linked = 0
         self._in_link = False
         self._main = 0
         self._articles = 0
         self._open: list[str] = []
+        self._numbers: list[int] = []
+        self._started = 0
+        self._doubts: list[int] = []
+        self._heading: int | None = None
         # Where the skipped element stands among the open ones.
         self._skipped: int | None = None
 
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._linked, self._main > 0))
+            at = len(self._open) - 1
+            while at > 0 and self._open[at] in INLINE:
+                at -= 1
+            heading = at >= 0 and self._open[at] in HEADINGS
+            around = self._numbers[at - (at > 0 and self._open[at] in BLOCKS)] if at >= 0 else 0
+            line = Line(text, self._linked, self._main > 0, around, tuple(self._doubts))
+            # A heading belongs to the text that follows it.
+            if self._heading is not None and not heading:
+                for number in range(self._heading, len(self.lines)):
+                    self.lines[number] = self.lines[number]._replace(around=around)
+                self._heading = None
+            elif heading and self._heading is None:
+                self._heading = len(self.lines)
+            self.lines.append(line)
         self._text, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -78,12 +113,15 @@ class _Lines(HTMLParser):
         if self._skipped is None:
             if self._is_furniture(tag, attrs):
                 self.end_line()
-                # Furniture ends a stretch, but not where the page itself marks the main text.
-                self.lines += [("", 0, False)] * (0 if self._main else self._gap)
                 self._skipped = len(self._open)
             else:
                 self._in_link |= tag == "a"
+                if tag == "form" or self._named(tag, attrs, FURNITURE_NAMES):
+                    self.end_line()
+                    self._doubts.append(self._started + 1)
+        self._started += 1
         self._open.append(tag)
+        self._numbers.append(self._started)
         self._main += tag in MAIN
         self._articles += tag == "article"
 
@@ -99,6 +137,7 @@ class _Lines(HTMLParser):
                 return
             # A stray end tag closes neither a block around it nor the main text.
             skipped = self._skipped is not None and at >= self._skipped
+            skipped |= bool(self._doubts) and self._numbers[at] >= self._doubts[0]
             if (tag in INLINE and found not in INLINE) or (found in MAIN and tag not in MAIN and not skipped):
                 return
 
@@ -121,7 +160,10 @@ class _Lines(HTMLParser):
         for tag in self._open[at:]:
             self._main -= tag in MAIN
             self._articles -= tag == "article"
-        del self._open[at:]
+        if self._doubts and self._numbers[at:] and self._doubts[-1] >= self._numbers[at]:
+            self.end_line()
+            self._doubts = [number for number in self._doubts if number < self._numbers[at]]
+        del self._open[at:], self._numbers[at:]
         if self._skipped is not None and at <= self._skipped:
             self._skipped = None
 
@@ -134,8 +176,10 @@ class _Lines(HTMLParser):
         if tag in FURNITURE and not (tag == "header" and self._main):
             return True
         # An article inside another one is a reader's comment.
-        if tag == "article" and self._articles:
-            return True
+        return (tag == "article" and self._articles > 0) or self._named(tag, attrs, COMMENT_NAMES)
+
+    @staticmethod
+    def _named(tag: str, attrs: list[tuple[str, str | None]], wanted: frozenset[str]) -> bool:
         if tag in ("html", "body") or tag in MAIN:
             return False
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
@@ -143,40 +187,69 @@ class _Lines(HTMLParser):
             for word in name.replace("_", "-").split("-"):
                 if word in STATES:
                     break
-                if word in FURNITURE_NAMES:
+                if word in wanted:
                     return True
         return False
 
 
+def _without_furniture(lines: list[Line], dense: int) -> list[Line]:
+    """Lines outside all furniture.
+
+    A form or an element with a furniture name that holds ten times as much as
+    the text outside of all such elements is the frame of the page instead.
+    """
+    frames: set[int] = set()
+    while True:
+        clean = [line for line in lines if frames.issuperset(line.doubts)]
+        sizes = Counter()
+        for line in lines:
+            for number in line.doubts:
+                sizes[number] += (number not in frames) * len(line.text)
+        # Of equal sizes, the outermost one.
+        largest = min(sizes, key=lambda number: (-sizes[number], number), default=0)
+        if sizes[largest] < max(dense, 10 * sum(len(line.text) for line in clean)):
+            return clean
+        frames.add(largest)
+
+
 def main_text(html: str | None, window: int = 3, dense: int = 80) -> str:
     """The main text of a page; empty for null or a page without any.
 
     ``window`` lines are added up at a time. A stretch counts when its largest
     sum reaches ``dense`` characters, or the page's largest sum if that is less.
     """
-    parser = _Lines(gap=window)
+    parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
-    marked = any(main for _, _, main in lines)
-    if marked:
-        lines = [line for line in lines if line[2]]
-    # Without such marks, a line that is mostly links is taken for a menu.
-    lengths = np.array([len(text) if marked or 2 * linked <= len(text) else 0 for text, linked, _ in lines])
-    sums = np.convolve(lengths, np.ones(window, int))[: len(lines)] if lines else lengths
+    lines = _without_furniture(parser.lines, dense)
+    # A line that is mostly links is taken for a menu, except in an article.
+    prose = [len(line.text) if line.main or 2 * line.linked <= len(line.text) else 0 for line in lines]
+    inside = sum(length for line, length in zip(lines, prose) if line.main)
+    marked = 2 * inside >= sum(prose)
+    # Without most of the text, such elements are cards of other stories.
+    chosen = [(line, length) for line, length in zip(lines, prose) if line.main == (marked and inside > 0)]
+    lengths, places, around = [], [], None
+    for line, length in chosen:
+        if not marked and line.around != around:
+            lengths += [0] * window
+            around = line.around
+        places.append(len(lengths))
+        lengths.append(length)
+    sums = np.convolve(lengths, np.ones(window, int))[: len(lengths)] if lengths else np.zeros(0)
     if not sums.any():
         return ""
     filled = np.concatenate([[False], sums > 0, [False]])
     surges, dives = np.flatnonzero(filled[1:] & ~filled[:-1]), np.flatnonzero(~filled[1:] & filled[:-1])
-    enough = min(dense, sums.max())
-    kept: list[str] = []
-    for surge, dive in zip(surges, dives):
-        if sums[surge:dive].max() >= enough:
-            # Sums reach back over earlier lines, so they dive a little after the text ends.
-            end = surge + np.flatnonzero(lengths[surge:dive])[-1] + 1
-            kept += [text for text, _, _ in lines[surge:end] if text]
-    return " ".join(kept)
+    stretch = np.searchsorted(surges, places, side="right") - 1
+    most = np.maximum.reduceat(sums, surges)
+    enough = most >= min(dense, sums.max())
+    beside = {line.around for (line, _), own in zip(chosen, stretch) if own >= 0 and enough[own]}
+    return " ".join(
+        line.text
+        for (line, length), own, place in zip(chosen, stretch, places)
+        if length and own >= 0 and place < dives[own] and (enough[own] or line.around in beside)
+    )
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

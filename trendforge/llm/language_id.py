@@ -44,7 +44,8 @@ def gram_counts(text: str, buckets: int) -> np.ndarray:
 def codewords(languages: int, most_bits: int = 63) -> np.ndarray:
     """A row of +1 and -1 per language; every column splits them in another way.
 
-    Few languages get every possible split, many get ``most_bits`` random ones.
+    Few languages get every possible split, many get ``most_bits`` splits that keep
+    all codewords far apart.
     """
     if languages < 2:
         return np.ones((languages, 1))
@@ -52,9 +53,18 @@ def codewords(languages: int, most_bits: int = 63) -> np.ndarray:
         splits = np.arange(1, 2 ** (languages - 1))
         bits = (splits[None, :] >> np.arange(languages)[:, None]) & 1
         return bits * 2.0 - 1
-    drawn = np.random.default_rng(0).integers(0, 2, (languages, 4 * most_bits)) * 2.0 - 1
-    mixed = drawn[:, np.abs(drawn.sum(axis=0)) < languages]
-    return np.unique(mixed, axis=1)[:, :most_bits]
+    drawn = np.random.default_rng(0).integers(0, 2, (languages, 64 * most_bits)) * 2.0 - 1
+    mixed = np.unique(drawn[:, np.abs(drawn.sum(axis=0)) < languages], axis=1)
+    chosen, apart = [], np.zeros((languages, languages))
+    for _ in range(most_bits):
+        # The split that parts most of the pairs that few splits before have parted.
+        need = np.exp(-apart)
+        gain = (need.sum() - np.einsum("ib,ij,jb->b", mixed, need, mixed)) / 2
+        gain[chosen] = -np.inf
+        best = int(gain.argmax())
+        chosen.append(best)
+        apart += mixed[:, best, None] != mixed[:, best]
+    return mixed[:, chosen]
 
 
 @dataclass
