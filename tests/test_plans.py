@@ -118,6 +118,13 @@ def test_report_tables_scan_the_log_once(spark, sf0001, name):
     assert _plan(getattr(jobs, name)(spark, sf0001)).count("FileScan parquet") == 1
 
 
+@pytest.mark.parametrize(
+    "name, scans", [("user_profiles", 2), ("user_activity", 2), ("ecosystem_health", 1), ("health_profile", 1)]
+)
+def test_analyses_scan_the_log_no_more_than_needed(spark, sf0001, name, scans):
+    assert _plan(getattr(jobs, name)(spark, sf0001)).count("FileScan parquet") == scans
+
+
 def test_analyses_agree_with_each_other(spark, sf001):
     flat = cl.flatten_events(read_events(spark, os.path.join(sf001, "activity_log.parquet"), fmt="parquet"))
     clean = cl.clean_events(flat)

@@ -138,8 +138,10 @@ def health_profile(health: DataFrame, pool: int = 15, n: int = 5) -> DataFrame:
     """For the ``n`` healthiest languages, each metric as a % of its max among the top ``pool``."""
     order = [F.col("health_score").desc_nulls_last(), F.col("language").asc()]
     top = with_position(top_k(health, order, pool), order)
-    maxima = top.agg(*[F.max(m).alias(f"__max_{m}") for m, _ in HEALTH_AXES])
-    shown = top.filter(F.col("position") <= F.lit(n)).crossJoin(F.broadcast(maxima))
+    # No more than ``pool`` rows.
+    everything = Window.partitionBy(F.lit(0))
+    shown = top.withColumns({f"__max_{m}": F.max(m).over(everything) for m, _ in HEALTH_AXES})
+    shown = shown.filter(F.col("position") <= F.lit(n))
     rows = []
     for m, label in HEALTH_AXES:
         top_value = F.col(f"__max_{m}")

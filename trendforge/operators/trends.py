@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from trendforge.functions.rounding import round_half_up, round_ratio
-from trendforge.operators.cleaning import MAX_YEAR, MIN_YEAR, distinct_years, repo_rollup, yearly_counts
+from trendforge.operators.cleaning import MAX_YEAR, MIN_YEAR, repo_rollup, yearly_counts
 from trendforge.operators.shared import (
     dense_rank_cut,
     exact_lower_median,
@@ -243,12 +243,12 @@ HEALTH_METRICS = ["total_repos", "total_stars", "total_forks", "total_events", "
 def max_normalised_score(df: DataFrame, metrics: list[str], points: float, name: str) -> DataFrame:
     """Add ``name = round(sum(points * m / max(m)), 2)`` over ``metrics``.
 
-    The maxima are one row, attached by a broadcast cross join, so nothing
-    is repartitioned. A term is 0 when its maximum is null or <= 0 or the
-    row's value is null; weights are not rescaled.
+    The maxima come from a window over all rows, which must be few (one per
+    language), so that ``df`` is computed once. A term is 0 when its maximum is
+    null or <= 0 or the row's value is null; weights are not rescaled.
     """
-    maxima = df.agg(*[F.max(m).alias(f"__max_{m}") for m in metrics])
-    joined = df.crossJoin(F.broadcast(maxima))
+    everything = Window.partitionBy(F.lit(0))
+    joined = df.withColumns({f"__max_{m}": F.max(m).over(everything) for m in metrics})
     score: Column = F.lit(0.0)
     for m in metrics:
         top = F.col(f"__max_{m}")
@@ -273,16 +273,6 @@ def ecosystem_health(
     return max_normalised_score(base, HEALTH_METRICS, points, "health_score")
 
 
-def _user_aggregates(min_year: int, max_year: int) -> list[Column]:
-    return [
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct("repo_name").alias("repos_contributed"),
-        F.count_distinct("language").alias("languages_used"),
-        distinct_years(min_year, max_year).alias("years_active"),
-        F.max("stars").alias("max_repo_stars"),
-    ]
-
-
 _USER_COLUMNS = [
     "username",
     "total_events",
@@ -307,48 +297,63 @@ def _of_top_users(events: DataFrame, k: int | None) -> DataFrame:
     return events.join(leaders, F.col("actor_login").eqNullSafe(F.col("username")), "left_semi")
 
 
-def user_activity(
-    events: DataFrame, k: int = 5000, min_year: int = MIN_YEAR, max_year: int = MAX_YEAR
-) -> DataFrame:
-    """The ``k`` most active accounts: events, distinct repos, languages, years, best stars.
+def _account_stats(events: DataFrame, k: int | None) -> DataFrame:
+    """One row per account: totals, distinct values, and the commonest language and event type.
 
-    A null login is one group of its own. The distinct counts are planned by
-    Spark as an ``Expand`` that first shuffles on (login, value), so even an
-    automation account holding a large share of the rows is spread over many
-    tasks before the per-login counts are combined.
+    Every event counts once for its repository, its language, its type and its year. The
+    counts of each (account, value) come first, so an automation account with a
+    large share of the events is spread over many tasks; one more aggregation
+    over these few rows gives all columns, distinct values and modes alike.
     """
-    events = _of_top_users(events, k)
-    stats = events.groupBy(F.col("actor_login").alias("username")).agg(
-        *_user_aggregates(min_year, max_year)
+    values = F.inline(
+        F.array(
+            *(
+                F.struct(F.lit(kind).alias("kind"), F.col(kind).cast("string").alias("value"))
+                for kind in ("repo_name", "language", "event_type", "event_year")
+            )
+        )
+    )
+    counted = (
+        _of_top_users(events, k)
+        .select("actor_login", "stars", values)
+        .groupBy(F.col("actor_login").alias("username"), "kind", "value")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("stars").alias("stars"))
     )
-    return _top_users(stats, k).select(*_USER_COLUMNS)
 
+    def of_kind(kind: str, column: Column) -> Column:
+        return F.when((F.col("kind") == kind) & F.col("value").isNotNull(), column)
 
-def user_profiles(
-    events: DataFrame, k: int = 5000, min_year: int = MIN_YEAR, max_year: int = MAX_YEAR
-) -> DataFrame:
+    def commonest(kind: str) -> Column:
+        # Of equally common values the smallest.
+        return F.min(of_kind(kind, F.struct((-F.col("n")).alias("less"), "value")))["value"]
+
+    return counted.groupBy("username").agg(
+        F.sum(F.when(F.col("kind") == "language", F.col("n"))).alias("total_events"),
+        F.count(of_kind("repo_name", F.lit(1))).alias("repos_contributed"),
+        F.count(of_kind("language", F.lit(1))).alias("languages_used"),
+        F.count(of_kind("event_year", F.lit(1))).alias("years_active"),
+        F.max("stars").alias("max_repo_stars"),
+        commonest("language").alias("favorite_language"),
+        F.coalesce(commonest("event_type"), F.lit("Unknown")).alias("primary_activity"),
+    )
+
+
+def user_activity(events: DataFrame, k: int = 5000) -> DataFrame:
+    """The ``k`` most active accounts: events, distinct repos, languages, years, best stars.
+
+    A null login is one group of its own.
+    """
+    return _top_users(_account_stats(events, k), k).select(*_USER_COLUMNS)
+
+
+def user_profiles(events: DataFrame, k: int = 5000) -> DataFrame:
     """``user_activity`` plus favourite language and most frequent event type.
 
-    Both come from Spark's ``mode``, which keeps one value-to-count map per
-    group (bounded by the distinct values, not the rows) and breaks ties to
-    the smallest value. Null types are skipped; an account whose types are
-    all null gets ``'Unknown'``. The modes are a separate aggregate keyed by
-    login alone, joined null-safely to the counts: inside the distinct
-    counts' ``Expand`` every (login, value) group would carry the maps too.
+    Ties go to the smallest value. Null types are skipped; an account whose types
+    are all null gets ``'Unknown'``.
     """
-    events = _of_top_users(events, k)
-    login = F.col("actor_login").alias("username")
-    stats = events.groupBy(login).agg(*_user_aggregates(min_year, max_year))
-    modes = events.groupBy(login).agg(
-        F.mode("language", deterministic=True).alias("favorite_language"),
-        F.mode("event_type", deterministic=True).alias("primary_type"),
-    )
-    joined = stats.join(modes, stats["username"].eqNullSafe(modes["username"]), "left").select(
-        stats["*"],
-        "favorite_language",
-        F.coalesce(F.col("primary_type"), F.lit("Unknown")).alias("primary_activity"),
-    )
-    return _top_users(joined, k).select(*_USER_COLUMNS, "favorite_language", "primary_activity")
+    stats = _account_stats(events, k)
+    return _top_users(stats, k).select(*_USER_COLUMNS, "favorite_language", "primary_activity")
 
 
 def weighted_repo_score(
