@@ -18,18 +18,17 @@ from trendforge.plans.workspace import job_dir
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts.
 
-    It learns from two thirds of the labelled documents. Too little text to
-    judge is no reason to reject: only a score clearly on the bad side is.
+    It learns from two thirds of the labelled documents.
     """
     learnt = F.crc32(F.col("doc_id").cast("string")) % 3 != 1
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet").where(learnt)
     weights = quality.train_quality_model(quality.labelled_sample(docs, labels))
     score = quality.quality_score(spark, weights)
-    return docs.where(score(F.col("text")) >= 0.4)
+    return docs.where(score(F.col("text")) >= 0.5)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language the classifier can tell."""
+    """Documents whose language the classifier can tell; those without any letter have none."""
     language = language_id.language_of(spark, language_id.train_language_model(docs))
     return docs.where(~language(F.col("text"))["ambiguous"])
 
