@@ -516,3 +516,33 @@ def related_topics(events: DataFrame) -> DataFrame:
     )
     either = F.col("size_a") + F.col("size_b") - F.col("repos")
     return sized.select("topic_a", "topic_b", "repos", (F.col("repos") / either).alias("similarity"))
+
+
+def developer_retention(events: DataFrame) -> DataFrame:
+    """How many of the accounts that took up a language in a year still use it in each later year.
+
+    Accounts with the same language and ``first_year`` form a group. One row per
+    group and year up to the last year of the events: ``language, first_year,
+    year, developers, retention``, the latter relative to the size of the group.
+    """
+    active = events.where("actor_login IS NOT NULL").select("actor_login", "language", "event_year").distinct()
+    # An account and language has one row per year here.
+    own = Window.partitionBy("actor_login", "language")
+    counts = (
+        active.withColumn("first_year", F.min("event_year").over(own))
+        .groupBy("language", "first_year", "event_year")
+        .agg(F.count(F.lit(1)).alias("developers"))
+    )
+    last = events.agg(F.max("event_year").alias("last_year"))
+    groups = counts.groupBy("language", "first_year").agg(
+        F.map_from_entries(F.collect_list(F.struct("event_year", "developers"))).alias("by_year")
+    )
+    years = groups.crossJoin(F.broadcast(last)).withColumn("year", F.explode(F.sequence("first_year", "last_year")))
+    developers = F.coalesce(F.try_element_at("by_year", F.col("year")), F.lit(0))
+    return years.select(
+        "language",
+        "first_year",
+        "year",
+        developers.alias("developers"),
+        (developers / F.try_element_at("by_year", F.col("first_year"))).alias("retention"),
+    )

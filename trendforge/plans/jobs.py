@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from trendforge.operators import accounts as acc
 from trendforge.operators import cleaning as cl
 from trendforge.operators import reports as rp
+from trendforge.operators import sessions as se
 from trendforge.operators import synth as sy
 from trendforge.operators import trends as tr
+from trendforge.operators import turning_points as tp
 from trendforge.sources import archive as ar
 from trendforge.sources.events import read_events, read_table
 from trendforge.sources.results import read_result, write_table
@@ -193,9 +195,24 @@ def related_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.related_topics(_clean(spark, data_dir))
 
 
+def developer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts that took up a language in a year still use it later."""
+    return tr.developer_retention(_clean(spark, data_dir))
+
+
+def language_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a language's share of activity changed its trend."""
+    return tp.language_turning_points(_clean(spark, data_dir))
+
+
 # Account portfolios
 
 
+def work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's events grouped into sessions without a pause of two hours."""
+    return se.work_sessions(read_table(spark, data_dir, "account_events"))
+
+
 def _accounts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         read_table(spark, data_dir, "accounts"),
