@@ -7,6 +7,8 @@ Jobs:
 - ``dashboard``: rebuild the dashboard's report tables from stored results.
 - ``ingest``: append newly landed archive files to the clean event table
   (exactly once; run it as often as files land).
+- ``compact``: merge the small files that many ingests leave in that table.
+- ``table-report``: the results of ``report`` from that table, in ranked order.
 
 The session comes from ``spark-submit`` (master, memory, shuffle partitions,
 ``spark.checkpoint.dir``); nothing here overrides it.
@@ -18,7 +20,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from trendforge.plans import dashboard, trend_report
+from trendforge.plans import dashboard, table_report, table_upkeep, trend_report
 from trendforge.sources.events import read_events
 from trendforge.streaming import ingest
 
@@ -42,6 +44,13 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--table", required=True, help="event table (parquet, by event_year)")
     land.add_argument("--checkpoint", required=True, help="streaming checkpoint folder")
     land.add_argument("--files-per-trigger", type=int, default=ingest.FILES_PER_TRIGGER)
+
+    compact = jobs.add_parser("compact", help="merge the small files of the event table")
+    compact.add_argument("--table", required=True, help="event table")
+
+    ranked = jobs.add_parser("table-report", help="compute and store the analyses from the event table")
+    ranked.add_argument("--table", required=True, help="event table")
+    ranked.add_argument("--out", required=True, help="folder for the stored results")
     return parser
 
 
@@ -53,6 +62,10 @@ def main(argv: list[str] | None = None) -> None:
         trend_report.run_trend_report(spark, log, args.out, args.work).show(truncate=False)
     elif args.job == "dashboard":
         dashboard.refresh_dashboard(spark, args.results, args.out).show(truncate=False)
+    elif args.job == "compact":
+        table_upkeep.compact_event_table(spark, args.table).orderBy("event_year").show(truncate=False)
+    elif args.job == "table-report":
+        table_report.run_table_report(spark, args.table, args.out).groupBy("result_name").count().show(truncate=False)
     else:
         table = ingest.ingest_landed_files(
             spark, args.landing, args.table, args.checkpoint, files_per_trigger=args.files_per_trigger
