@@ -45,6 +45,15 @@ def test_spans_cover_the_insult():
     assert scores[0] > 0.5 > max(scores[1:]) and list(map(len, marginals)) == [5, 3, 0]
 
 
+def test_few_toxic_documents_rank_the_others():
+    # Made-up texts, four of them with the invented insult.
+    texts = [f"the quiet river runs past house {i}" + " you gronkish person" * (i % 10 == 0) for i in range(40)]
+    model = toxicity.train(texts, [int(i % 10 == 0) for i in range(40)])
+    others = ["what gronkish weather", "what lovely weather", "the river runs", "past a quiet person", "house 7", "", None]
+    scores, _ = model.tag(others, Memo(model.odds))
+    assert scores[0] > max(scores[1:])
+
+
 def test_odd_and_unlabelled_rows(spark, odd_docs, no_docs):
     labels = odd_docs.selectExpr("doc_id", "CAST(NULL AS INT) AS toxic")
     untrained = toxicity.train_toxicity_model(toxicity.labelled_sample(odd_docs, labels))

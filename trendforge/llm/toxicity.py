@@ -7,7 +7,8 @@ others. These probabilities add up to the score of the text and mark the spans.
 
 Labels are known for whole documents only. Words get theirs from them: toxic are
 those words of toxic documents whose beginning is far commoner there than in
-clean ones.
+clean ones. Where a few documents are too little to tell toxic words for certain,
+the score of a text still follows from how far its words lean to toxic documents.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from math import exp
+from math import exp, log
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,10 @@ _SLICE = 200
 _FEWEST_DOCUMENTS = 5
 #: A beginning marks toxic words if it is so many times as common in toxic documents.
 _TIMES_COMMONER = 8
+#: Documents that must hold a beginning for it to lean to toxic ones.
+_FEWEST_LEANING = 3
+#: Logs of how much commoner it is there count from here on.
+_LEAST_LEANING = 1.5
 
 
 def beginnings(word: str) -> list[str]:
@@ -82,16 +87,17 @@ class Chain:
         return toxic / (toxic + 1 + self.start * after)
 
 
-def evidence(marginals: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """What the score of each text depends on: toxic words in all, their share, and the surest one.
+def evidence(marginals: np.ndarray, starts: np.ndarray, leaning: np.ndarray) -> np.ndarray:
+    """What the score of each text depends on: toxic words in all, their share, the surest one, and all leanings.
 
     ``starts`` has the place before each text, where a word of odds 0 stands, and
-    the place of the last such word.
+    the place of the last such word; ``leaning`` the sum over the words of each text.
     """
     total = np.add.reduceat(marginals, starts[:-1])
     most = np.maximum.reduceat(marginals, starts[:-1])
-    share = total / (np.diff(starts) + 9)
-    return np.column_stack([np.ones(len(total)), np.log(total + 0.05), np.log(share + 1e-4), most])
+    words = np.diff(starts) - 1
+    lean = np.log1p(leaning / (np.sqrt(words) + 5))
+    return np.column_stack([np.ones(len(total)), np.log(total + 0.05), np.log(total / (words + 10) + 1e-4), most, lean])
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -100,25 +106,37 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Weights of word beginnings, the chain, and the weights of a text's evidence."""
+    """Weights of word beginnings, the chain, the weights of a text's evidence, and leanings of beginnings."""
 
     weights: dict[str, float]
     chain: Chain
     scale: np.ndarray
+    leanings: dict[str, float]
 
     def odds(self, word: str) -> float:
         known = [self.weights[part] for part in beginnings(word) if part in self.weights]
         return exp(min(sum(known, self.weights.get("", 0.0)), 25.0))
 
-    def tag(self, texts: list[str | None], odds: Mapping[str, float]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Score of every text, and how likely each of its words is toxic."""
-        flat, starts = [0.0], [0]
+    def leaning(self, word: str) -> float:
+        return sum(self.leanings.get(part, 0.0) for part in beginnings(word))
+
+    def tag(
+        self, texts: list[str | None], odds: Mapping[str, float], leaning: Mapping[str, float] | None = None
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Score of every text, and how likely each of its words is toxic.
+
+        ``odds`` and ``leaning`` map words to what the methods of these names return.
+        """
+        leaning = Memo(self.leaning) if leaning is None else leaning
+        flat, starts, leanings = [0.0], [0], []
         for text in texts:
-            flat += [odds[word] for word in _WORD.findall(text or "")]
+            words = _WORD.findall(text or "")
+            flat += map(odds.__getitem__, words)
+            leanings.append(sum(map(leaning.__getitem__, words)))
             starts.append(len(flat))
             flat.append(0.0)
         marginals, places = self.chain.marginals(np.array(flat)), np.array(starts)
-        scores = _sigmoid(evidence(marginals, places) @ self.scale)
+        scores = _sigmoid(evidence(marginals, places, np.array(leanings, float)) @ self.scale)
         return scores, [marginals[start + 1 : stop] for start, stop in zip(starts, starts[1:])]
 
 
@@ -129,8 +147,13 @@ def _spell(texts: list[list[str]]) -> tuple[list[np.ndarray], list[str]]:
     return spelt, list(numbers)
 
 
-def _weighted_parts(spelt: list[np.ndarray], words: list[str], labels: np.ndarray) -> tuple[dict, set]:
-    """Numbers of the beginnings that get a weight, and those that mark toxic words."""
+def _weighted_parts(
+    spelt: list[np.ndarray], words: list[str], labels: np.ndarray
+) -> tuple[dict, set, tuple[Counter, Counter]]:
+    """Numbers of the beginnings that get a weight, those that mark toxic words, and how many documents hold each.
+
+    The last are two counts, of clean and of toxic documents.
+    """
     parts = list(map(beginnings, words))
     held, toxic_held, count = Counter(), Counter(), (Counter(), Counter())
     size = [1, 1]
@@ -151,7 +174,24 @@ def _weighted_parts(spelt: list[np.ndarray], words: list[str], labels: np.ndarra
         for part in kept
         if toxic_held[part] >= _FEWEST_DOCUMENTS and count[1][part] >= limit * (count[0][part] + 1)
     }
-    return {part: number for number, part in enumerate(["", *kept])}, marking
+    return {part: number for number, part in enumerate(["", *kept])}, marking, (held - toxic_held, toxic_held)
+
+
+def _leanings(held: tuple[Counter, Counter], clean: int, toxic: int, without: tuple[int, int] = (0, 0)) -> dict:
+    """How much commoner each beginning is in toxic documents than in clean ones, as a log, where it is much.
+
+    ``held`` counts the clean and the toxic documents of each beginning, out of
+    ``clean`` and ``toxic`` ones. ``without`` leaves out so many of either that
+    hold it: a document says nothing of its own label.
+    """
+    found, share = {}, toxic / (clean + toxic)
+    for part, in_toxic in held[1].items():
+        in_clean, in_toxic = held[0][part] - without[0], in_toxic - without[1]
+        if in_clean + in_toxic >= _FEWEST_LEANING:
+            lean = log((in_toxic + share) / (max(in_clean, 0) + 1 - share) * clean / toxic) - _LEAST_LEANING
+            if lean > 0:
+                found[part] = lean
+    return found
 
 
 def train(texts: list[str | None], labels: list[int], rounds: int = 15, rate: float = 0.5) -> ToxicityModel:
@@ -161,12 +201,12 @@ def train(texts: list[str | None], labels: list[int], rounds: int = 15, rate: fl
     """
     truth = np.array(labels, np.int64)
     share = float(truth.mean()) if labels else 0.0
-    constant = np.array([np.log((share + 1e-9) / (1 - share + 1e-9)), 0, 0, 0])
+    constant = np.array([np.log((share + 1e-9) / (1 - share + 1e-9)), 0, 0, 0, 0])
     if share in (0.0, 1.0):
-        return ToxicityModel({"": -25.0}, Chain(), constant)
+        return ToxicityModel({"": -25.0}, Chain(), constant, {})
 
     spelt, words = _spell([_WORD.findall(text or "") for text in texts])
-    numbers, marking = _weighted_parts(spelt, words, truth)
+    numbers, marking, held = _weighted_parts(spelt, words, truth)
     # Every word has the general weight "" and those of its beginnings.
     parts = [[0, *(numbers[part] for part in beginnings(word) if part in numbers)] for word in words]
     flat = np.array([part for own in parts for part in own])
@@ -203,12 +243,17 @@ def train(texts: list[str | None], labels: list[int], rounds: int = 15, rate: fl
         turns -= rate * turn / np.sqrt(turned)
         chain = Chain(*np.exp(np.clip(turns, -10, 10)))
 
-    rows, scale = evidence(chain.marginals(odds()), starts), constant
+    sizes, leaning = np.bincount(truth).tolist(), np.zeros(len(truth))
+    for label, without in enumerate([(1, 0), (0, 1)]):
+        others = _leanings(held, *sizes, without)
+        own = np.array([sum(others.get(part, 0.0) for part in beginnings(word)) for word in words])
+        leaning[truth == label] = [own[text].sum() for text, other in zip(spelt, truth) if other == label]
+    rows, scale = evidence(chain.marginals(odds()), starts, leaning), constant
     for _ in range(20):  # Newton's method with a weak pull to 0
         guess = _sigmoid(rows @ scale)
-        curve = (rows * (guess * (1 - guess))[:, None]).T @ rows + 0.1 * np.eye(4)
+        curve = (rows * (guess * (1 - guess))[:, None]).T @ rows + 0.1 * np.eye(5)
         scale = scale - np.linalg.solve(curve, rows.T @ (guess - truth) + 0.1 * scale)
-    return ToxicityModel(dict(zip(numbers, weights.tolist())), chain, scale)
+    return ToxicityModel(dict(zip(numbers, weights.tolist())), chain, scale, _leanings(held, *sizes))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> DataFrame:
@@ -261,16 +306,17 @@ def tag_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
 
     def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        odds = Memo(model.odds, limit=500_000)
+        odds, leaning = Memo(model.odds, limit=500_000), Memo(model.leaning, limit=500_000)
         for batch in batches:
             for start in range(0, len(batch), _SLICE):
                 part = batch.iloc[start : start + _SLICE]
-                scores, marginals = model.tag(list(part["text"]), odds)
+                scores, marginals = model.tag(list(part["text"]), odds, leaning)
                 spans = [
                     toxic_spans(text, own) if own.max(initial=0) >= 0.5 else []
                     for text, own in zip(part["text"], marginals)
                 ]
                 odds.trim()
+                leaning.trim()
                 yield pd.DataFrame({"doc_id": part["doc_id"], "score": scores, "spans": spans})
 
     tagged = docs.select("doc_id", "text").mapInPandas(
