@@ -46,6 +46,20 @@ def test_compaction_keeps_every_row_and_the_ingest(spark, stored):
     assert _rows(ingest.ingest_landed_files(spark, *stored)) == before
 
 
+def test_files_apart_are_those_of_files_taken_alone(spark, stored, scratch_dir):
+    landing, table, _ = stored
+    together = os.path.join(scratch_dir, "together")
+    _land(landing, "2024-05-03-0.json.gz", _archives()[0][1])
+    ingest.ingest_landed_files(spark, *stored, files_per_trigger=1)
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    taken = ingest.ingest_landed_files(spark, landing, together, os.path.join(scratch_dir, "once"), apart=True)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == cost
+    assert event_table.table_state(spark, together).version == 1
+    assert _rows(taken) == _rows(event_table.read_event_table(spark, table))
+    alone, apart = (table_upkeep.compact_event_table(spark, path).collect() for path in (table, together))
+    assert sorted(alone) == sorted(apart) == [(2019, 3, 1, 1), (2020, 12, 2, 1), (2021, 4, 1, 1)]
+
+
 def test_stop_before_the_switch_changes_nothing(spark, stored, monkeypatch):
     _, table, _ = stored
     _land(stored[0], "2024-05-03-0.json.gz", _archives()[0][1])

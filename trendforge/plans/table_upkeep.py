@@ -52,6 +52,14 @@ def _mergeable(sizes: dict[str, tuple[int, int]], file_bytes: int) -> tuple[list
     return (list(sizes), wanted) if wanted < sum(files for files, _ in sizes.values()) else ([], 0)
 
 
+def _by_year(events: DataFrame, wanted_files: dict[int, int]) -> DataFrame:
+    """The events of some years, those of each year in as many tasks as it shall have files."""
+    # Tasks of a year take whole scan partitions, without a shuffle; each writes one file.
+    return reduce(
+        DataFrame.unionAll, [events.where(F.col("event_year") == year).coalesce(n) for year, n in wanted_files.items()]
+    )
+
+
 def compact_event_table(spark: SparkSession, table: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Merge the small files of each year into files of up to about ``file_bytes``.
 
@@ -61,15 +69,14 @@ def compact_event_table(spark: SparkSession, table: str, file_bytes: int = FILE_
     """
     state = table_state(spark, table)
     before = _part_files(spark, table, state.parts)
-    merged, years = [], []
+    merged, wanted_files = [], {}
     for year in sorted(set(map(part_year, state.parts))):
         parts, wanted = _mergeable({part: size for part, size in before.items() if part_year(part) == year}, file_bytes)
         if parts:
             merged += parts
-            # Tasks of a year take whole scan partitions; each writes one file.
-            years.append(read_parts(spark, table, parts).coalesce(wanted))
-    if years:
-        written = write_part(reduce(DataFrame.unionAll, years), table)
+            wanted_files[year] = wanted
+    if merged:
+        written = write_part(_by_year(read_parts(spark, table, merged), wanted_files), table)
         kept = tuple(part for part in state.parts if part not in set(merged))
         state = commit_state(spark, table, state, parts=kept + written)
     after = _part_files(spark, table, state.parts)

@@ -11,6 +11,8 @@ what has landed and stops, which suits a scheduler that starts it hourly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,12 +48,25 @@ def landed_events(spark: SparkSession, landing_dir: str, files_per_trigger: int
     return raw.withColumn("source_file", archive_name(F.col("_metadata.file_path")))
 
 
+@contextmanager
+def _file_per_task(spark: SparkSession) -> Iterator[None]:
+    """Let every scan task take one file: opening a second one counts as a full task."""
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def ingest_landed_files(
     spark: SparkSession,
     landing_dir: str,
     table_path: str,
     checkpoint: str,
     files_per_trigger: int = FILES_PER_TRIGGER,
+    apart: bool = False,
 ) -> DataFrame:
     """Append each landed file's flattened, clean events to a table, exactly once.
 
@@ -60,6 +75,9 @@ def ingest_landed_files(
     step, so a batch that is repeated after a stop changes nothing; together with
     the source's checkpoint every file lands once. Lines delivered twice stay
     twice. The returned frame reads the table.
+
+    A batch may store the events of several landed files in one file. ``apart``
+    gives each landed file its own, one a year, as if it were taken alone.
     """
     stream = uuid5(NAMESPACE_URL, checkpoint).hex
 
@@ -79,14 +97,15 @@ def ingest_landed_files(
             batches=state.batches | {stream: number},
         )
 
-    query = (
-        landed_events(spark, landing_dir, files_per_trigger)
-        .writeStream.foreachBatch(append)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with _file_per_task(spark) if apart else nullcontext():
+        query = (
+            landed_events(spark, landing_dir, files_per_trigger)
+            .writeStream.foreachBatch(append)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return read_event_table(spark, table_path)
 
 
