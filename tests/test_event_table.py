@@ -128,6 +128,24 @@ def test_one_delivery_of_each_event_stays(spark, scratch_dir):
     assert event_table.table_state(spark, table).version == 2
 
 
+@pytest.mark.parametrize("sent_rows, moved", [(2_000_000, False), (0, True)])
+def test_events_move_only_if_many_are_repeated(spark, stored, monkeypatch, sent_rows, moved):
+    plans, write_part = [], table_upkeep.write_part
+
+    def write(events, table):
+        plans.append(events._jdf.queryExecution().optimizedPlan().toString())
+        return write_part(events, table)
+
+    monkeypatch.setattr(table_upkeep, "write_part", write)
+    monkeypatch.setattr(table_upkeep, "_SENT_ROWS", sent_rows)
+    before = event_table.read_event_table(spark, stored[1]).collect()
+    archives = spark.createDataFrame([], "file_name string, landed_at timestamp")
+    kept = table_upkeep.deduplicate_event_table(spark, stored[1], archives)
+    # The first archive holds one line twice.
+    assert _rows(kept) == Counter(set(map(str, before))) and kept.count() == len(before) - 1
+    assert ["RebalancePartitions" in plan for plan in plans] == [moved]
+
+
 def test_report_equals_that_of_the_raw_log(spark, scratch_dir):
     log = read_events(spark, os.path.join(data_root(), "sf0.001", "activity_log.parquet"), fmt="parquet")
     table, out = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "results")

@@ -14,6 +14,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendforge.operators.cleaning import FLAT_COLUMNS
+from trendforge.operators.shared import broadcast_if_small
 from trendforge.sources.event_table import (
     commit_state,
     part_year,
@@ -25,6 +27,10 @@ from trendforge.sources.event_table import (
 
 #: Size that merged files should have.
 FILE_BYTES = 128 * 1024 * 1024
+#: Columns that say where a row is stored.
+_PLACE = ["event_year", "file", "row"]
+#: Repeated rows whose places are sent to every task; more are joined by a shuffle.
+_SENT_ROWS = 2_000_000
 
 
 def _part_files(spark: SparkSession, table: str, parts: tuple[str, ...]) -> dict[str, tuple[int, int]]:
@@ -90,36 +96,56 @@ def compact_event_table(spark: SparkSession, table: str, file_bytes: int = FILE_
     return events.join(F.broadcast(files), "event_year").select("event_year", "events", "files_before", "files_after")
 
 
-def first_deliveries(events: DataFrame, archives: DataFrame) -> DataFrame:
-    """One row per ``event_id``: a whole row from the archive file that landed first.
+def repeated_deliveries(events: DataFrame, archives: DataFrame) -> DataFrame:
+    """The rows of ``events`` that repeat an event delivered before.
 
-    Files of the same time follow their names, files missing from ``archives``
-    come last. Rows are not mixed.
+    The first delivery comes from the archive file that landed first. Files of
+    the same time follow their names, files missing from ``archives`` come last.
+    Rows without an ``event_id`` repeat nothing. ``events`` has ``event_id,
+    source_file`` and the columns of ``_PLACE``.
     """
+    known = events.where("event_id IS NOT NULL")
+    # Hardly any event is repeated: counts of ids are all that is grouped of the others.
+    repeated = known.groupBy("event_id").count().where("count > 1").select("event_id")
     landed = archives.groupBy(F.col("file_name").alias("source_file")).agg(F.min("landed_at").alias("landed_at"))
-    order = Window.partitionBy("event_id").orderBy(F.col("landed_at").asc_nulls_last(), F.col("source_file").asc_nulls_last())
-    ranked = events.join(landed, "source_file", "left").withColumn("delivery", F.row_number().over(order))
-    return ranked.where("delivery = 1").select(*events.columns)
+    order = Window.partitionBy("event_id").orderBy(
+        F.col("landed_at").asc_nulls_last(), F.col("source_file").asc_nulls_last(), *_PLACE
+    )
+    found = known.join(repeated, "event_id", "left_semi").join(landed, "source_file", "left")
+    return found.withColumn("delivery", F.row_number().over(order)).where("delivery > 1").select(*_PLACE)
 
 
-def deduplicate_event_table(spark: SparkSession, table: str, archives: DataFrame) -> DataFrame:
+def deduplicate_event_table(
+    spark: SparkSession, table: str, archives: DataFrame, file_bytes: int = FILE_BYTES
+) -> DataFrame:
     """Keep one delivery of every event of the stored table; return the table.
 
     Rows with the same ``event_id`` are deliveries of one event, even if they
-    differ elsewhere; ``first_deliveries`` says which one stays. Rows without an
-    id all stay. Only years that hold repeated events are written again, and
-    without any the table is left as it is.
+    differ elsewhere; ``repeated_deliveries`` says which ones go. Rows without an
+    id all stay. Only years that lose rows are written again, in files of up to
+    about ``file_bytes``, and without any the table is left as it is.
     """
     state = table_state(spark, table)
-    events = read_parts(spark, table, state.parts)
-    repeated = events.where("event_id IS NOT NULL").groupBy("event_id").count().where("count > 1").select("event_id")
-    found = events.join(repeated, "event_id", "left_semi")
-    years = {row["event_year"] for row in found.select("event_year").distinct().collect()}
-    if years:
-        old = {part for part in state.parts if part_year(part) in years}
-        single = read_parts(spark, table, old).join(repeated, "event_id", "left_anti")
-        kept = single.unionByName(first_deliveries(found, archives))
-        # Files of a good size, however much of the table one year holds.
-        written = write_part(kept.hint("rebalance", "event_year"), table)
-        commit_state(spark, table, state, parts=tuple(part for part in state.parts if part not in old) + written)
+    # A row's place: its year, file and number there. Files go by a hash, which is shorter than their names.
+    events = read_parts(spark, table, state.parts).select(
+        *FLAT_COLUMNS, F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    )
+    gone = repeated_deliveries(events, archives).persist()
+    try:
+        years = sorted(row["event_year"] for row in gone.select("event_year").distinct().collect())
+        if years:
+            old = {part for part in state.parts if part_year(part) in years}
+            sizes = dict.fromkeys(years, 0)
+            for part, (_, size) in _part_files(spark, table, tuple(old)).items():
+                sizes[part_year(part)] += size
+            wanted = {year: ceil(size / file_bytes) for year, size in sizes.items()}
+            places = broadcast_if_small(gone, _SENT_ROWS)
+            kept = _by_year(events, wanted).join(places, _PLACE, "left_anti")
+            if places is gone:
+                # The join has shuffled the events: bring each year together again.
+                kept = kept.hint("rebalance", "event_year")
+            written = write_part(kept, table)
+            commit_state(spark, table, state, parts=tuple(part for part in state.parts if part not in old) + written)
+    finally:
+        gone.unpersist()
     return read_event_table(spark, table)
